@@ -229,5 +229,5 @@ def length_of(v) -> Column:
 def string_elements(v) -> Column:
     """The string elements of an array in order; empty when missing or not an array."""
     arr = as_array(v)
-    texts = F.transform(F.coalesce(arr, F.array().cast(VARIANT_ARRAY)), lambda x: as_string(x))
+    texts = F.transform(F.coalesce(arr, as_array(F.parse_json(F.lit("[]")))), lambda x: as_string(x))
     return F.filter(texts, lambda x: x.isNotNull())
