@@ -71,3 +71,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the runlens package importable in executors' Python workers.
+
+    Only jobs with Python functions in tasks (the stateful upload stream)
+    need this.  The package's modules are zipped once per session on the
+    driver and registered with ``addPyFile``, as ``--py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_runlens_shipped", False):
+        return
+    import runlens
+
+    package_dir = os.path.dirname(os.path.abspath(runlens.__file__))
+    parent = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="runlens-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    sc._runlens_shipped = True
