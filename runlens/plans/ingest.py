@@ -16,6 +16,24 @@ from runlens.sources import tables
 from runlens.sources.writers import write_csv, write_table
 
 
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# candidate scan and the duplicate grouping return.
+SCAN_RUN_FILES_SQL = """
+SELECT path, account_id, profile, file, try(decode(content)) AS raw
+FROM run_files
+WHERE suffix(file, '.run')
+  AND regexp_extract(path, '^saves/[^/]+/[^/]+/history/([^/]+)$', 1) = file
+"""
+
+DUPLICATE_RUN_FILES_SQL = """
+WITH sized AS (SELECT path, content FROM run_files WHERE size > 0),
+groups AS (
+  SELECT content, min(path) AS group_path, count(*) AS copies
+  FROM sized GROUP BY content HAVING count(*) >= 2)
+SELECT s.path, g.group_path, g.copies FROM sized s JOIN groups g ON s.content = g.content
+"""
+
+
 def scan_run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate run files of every history folder with their decoded text."""
     return rf.candidates(tables.run_files(spark, tables_dir))

@@ -14,6 +14,34 @@ from runlens.sources import tables
 from runlens.sources.writers import write_table
 
 
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# delivery report and the weekly activity report return.
+UPLOAD_DELIVERY_STATS_SQL = """
+WITH distinct_uploads AS (SELECT DISTINCT ON (upload_id) * FROM run_uploads),
+ranked AS (
+  SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         row_number() OVER (PARTITION BY account_id, file ORDER BY received_at, upload_id) AS k
+  FROM distinct_uploads),
+daily_rows AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM run_uploads GROUP BY 1)
+SELECT r.day, r.n AS rows, count(*) AS uploads, r.n - count(*) AS repeated_rows,
+       count(*) FILTER (WHERE payload IS NULL) AS null_payloads,
+       count(*) FILTER (WHERE k > 1) AS resends
+FROM ranked u JOIN daily_rows r ON u.day = r.day
+GROUP BY r.day, r.n
+"""
+
+WEEKLY_ACTIVE_ACCOUNTS_SQL = """
+WITH activity AS (
+  SELECT account_id, CAST(modified_at AT TIME ZONE 'UTC' AS DATE) AS day FROM run_files
+  UNION ALL
+  SELECT account_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM run_uploads)
+SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS rows,
+       CAST(count(DISTINCT account_id) AS DOUBLE) AS approx_accounts
+FROM activity GROUP BY 1
+"""
+
+
 def _distinct(spark, tables_dir) -> DataFrame:
     return U.distinct_uploads(tables.run_uploads(spark, tables_dir))
 
