@@ -460,3 +460,38 @@ def shop_spending(states: DataFrame) -> DataFrame:
                  F.count_if(F.col("gold_spent") > 0).alias("_buys"))
             .select("character", "act", "visits", "total_spent", "avg_spent",
                     _rate(F.col("_buys"), F.col("visits")).alias("buy_share")))
+
+
+def act_pacing(floor_turns: DataFrame) -> DataFrame:
+    """Floors and combat turns per act, by outcome.
+
+    Input: one row per floor with act, floor_in_act, win, ``turns`` (turns
+    taken over the floor's rooms, NULL when no room says) and ``combats``
+    (rooms that report turns).  A run reaches an act when the act has a first
+    floor, so runs are counted without regrouping floors by run.
+    """
+    agg = (floor_turns.groupBy("act", is_win().alias("won"))
+           .agg(F.count_if(F.col("floor_in_act") == 1).alias("runs"),
+                F.count(F.lit(1)).alias("floors"),
+                F.sum("turns").alias("turns"),
+                F.sum("combats").alias("combats")))
+    return agg.select("act", "won", "runs", "floors",
+                      _rate(F.col("floors"), F.col("runs")).alias("avg_floors"),
+                      _rate(F.coalesce(F.col("turns"), F.lit(0)), F.col("runs")).alias("avg_turns"),
+                      _rate(F.col("turns"), F.col("combats")).alias("avg_turns_per_combat"))
+
+
+def relic_pick_order(holdings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Floor at which each relic is gained, by the holder's character and outcome.
+
+    Input: relic rows of every player with character, win and
+    floor_added_to_deck.  ``median_floor`` is ``percentile_approx`` with rank
+    error at most n / accuracy, so a group's memory stays bounded however many
+    holders it has.
+    """
+    rows = holdings.where(F.col("relic_id").isNotNull())
+    return (rows.groupBy("character", "relic_id", is_win().alias("won"))
+            .agg(F.count(F.lit(1)).alias("holders"),
+                 F.count("floor_added_to_deck").alias("with_floor"),
+                 F.avg(F.col("floor_added_to_deck").cast("double")).alias("avg_floor"),
+                 F.percentile_approx("floor_added_to_deck", 0.5, accuracy).alias("median_floor")))

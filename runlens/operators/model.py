@@ -35,7 +35,7 @@ MEASURES = ("current_gold", "current_hp", "damage_taken", "gold_gained", "gold_l
 _READERS = {"long": J.as_long, "string": J.as_string, "bool": J.as_bool, "double": J.as_double}
 
 
-def _empty_variant_array() -> Column:
+def empty_variant_array() -> Column:
     return J.as_array(F.parse_json(F.lit("[]")))
 
 
@@ -93,7 +93,7 @@ def with_run_columns(docs: DataFrame) -> DataFrame:
         ("_players", J.as_array(J.get("doc", "$.players"))),
         ("_acts_v", J.get("doc", "$.acts")),
         ("_hist", J.as_array(J.get("doc", "$.map_point_history"))),
-        ("_act_sizes", F.transform(F.coalesce("_hist", _empty_variant_array()),
+        ("_act_sizes", F.transform(F.coalesce("_hist", empty_variant_array()),
                                    lambda a: F.coalesce(F.size(J.as_array(a)), F.lit(0)))),
     )
     return st.select(
@@ -131,9 +131,9 @@ def floors(docs: DataFrame, keep: Iterable[str] = ("path",), with_previous: bool
     acts = J.as_array(J.get("doc", "$.map_point_history"))
     staged = docs.select(*keep, acts.alias("_acts"))
     nested = F.transform(
-        F.coalesce("_acts", _empty_variant_array()),
+        F.coalesce("_acts", empty_variant_array()),
         lambda act, i: F.transform(
-            F.coalesce(J.as_array(act), _empty_variant_array()),
+            F.coalesce(J.as_array(act), empty_variant_array()),
             lambda node, j: F.struct((i + 1).alias("act"), (j + 1).alias("floor_in_act"),
                                      node.alias("node"))))
     flat = staged.select(*keep, F.flatten(nested).alias("_flat"))

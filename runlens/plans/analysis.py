@@ -200,6 +200,11 @@ def card_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.pair_lift(decks, "character", MIN_PAIR_DECKS)
 
 
+def relic_pick_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical gain floor of each relic, by the holder's character and outcome."""
+    return A.relic_pick_order(M.relics(runs_with_docs(spark, tables_dir), keep=("path", "win")))
+
+
 def relic_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.relic_win_rate(M.relics(runs_with_docs(spark, tables_dir), keep=("path", "win")))
 
@@ -255,3 +260,18 @@ def map_type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     states = M.floor_state(runs_with_docs(spark, tables_dir), keep=("path", "character"))
     return A.shop_spending(states)
+
+
+def act_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floors and combat turns per act for won and lost runs."""
+    fl = M.floors(runs_with_docs(spark, tables_dir), keep=("path", "win"))
+    fl = fl.select(*fl.columns, J.as_array(J.get("node", "$.rooms")).alias("_rooms"))
+    fl = fl.select(*fl.columns, F.filter(F.transform(F.coalesce("_rooms", M.empty_variant_array()),
+                                                     lambda r: J.as_long(J.get(r, "$.turns_taken"))),
+                                         lambda t: t.isNotNull()).alias("_turns"))
+    per_floor = fl.select("act", "floor_in_act", "win",
+                          F.when(F.size("_turns") > 0,
+                                 F.aggregate("_turns", F.lit(0).cast("bigint"), lambda a, t: a + t))
+                          .alias("turns"),
+                          F.size("_turns").alias("combats"))
+    return A.act_pacing(per_floor)
