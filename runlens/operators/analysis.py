@@ -159,22 +159,24 @@ def account_win_streaks(runs: DataFrame) -> DataFrame:
     base = _ordered_runs(runs, "win").withColumn("_loss", F.when(is_win(), 0).otherwise(1))
     scanned = running_aggregates(base, ["account_id"], "_day", list(RUN_ORDER),
                                  [Running("_losses_before", "sum", "_loss", inclusive=False)])
-    streaks = (scanned.where(is_win())
-               .groupBy("account_id", "_losses_before")
-               .agg(F.count(F.lit(1)).alias("_len"),
-                    F.min(F.struct(*RUN_ORDER)).alias("_first")))
-    best = (streaks.groupBy("account_id")
-            .agg(F.min(F.struct((-F.col("_len")).alias("neg_len"), F.col("_first").alias("first")))
-                 .alias("_best")))
-    accounts = base.groupBy("account_id").agg(F.sum("_loss").alias("_losses"))
-    current = (streaks.join(accounts, "account_id")
-               .where(F.col("_losses_before") == F.col("_losses"))
-               .select("account_id", F.col("_len").alias("_current")))
-    return (accounts.join(best, "account_id", "left").join(current, "account_id", "left")
-            .select("account_id",
-                    F.coalesce(-F.col("_best.neg_len"), F.lit(0)).cast("int").alias("longest_streak"),
-                    F.col("_best.first.run_id").alias("longest_streak_start"),
-                    F.coalesce("_current", F.lit(0)).cast("int").alias("current_streak")))
+    # One linear pipeline after the scan: per (account, losses_before) group,
+    # then per account.  A group holds consecutive wins and, last, at most
+    # one loss; the account's last group (largest losses_before) is the
+    # current streak unless it ends in a loss.
+    groups = (scanned.groupBy("account_id", "_losses_before")
+              .agg(F.count_if(is_win()).alias("_len"),
+                   F.min(F.when(is_win(), F.struct(*RUN_ORDER))).alias("_first"),
+                   F.max("_loss").alias("_ends_in_loss")))
+    per_account = groups.groupBy("account_id").agg(
+        F.min(F.when(F.col("_len") > 0, F.struct((-F.col("_len")).alias("neg_len"),
+                                                 F.col("_first").alias("first")))).alias("_best"),
+        F.max_by(F.struct("_len", "_ends_in_loss"), "_losses_before").alias("_last"))
+    return per_account.select(
+        "account_id",
+        F.coalesce(-F.col("_best.neg_len"), F.lit(0)).cast("int").alias("longest_streak"),
+        F.col("_best.first.run_id").alias("longest_streak_start"),
+        F.when(F.col("_last._ends_in_loss") == 0, F.col("_last._len")).otherwise(F.lit(0))
+        .cast("int").alias("current_streak"))
 
 
 def play_sessions(runs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
