@@ -17,6 +17,7 @@ from runlens.operators import itemsets as I
 from runlens.operators import model as M
 from runlens.sources import run_files as rf
 from runlens.sources import tables
+from runlens.session import checkpoint_root
 
 MIN_PAIR_DECKS = 30
 MIN_PICKED_RUNS = 30
@@ -190,13 +191,25 @@ def _first_player_decks(spark, tables_dir, winners_only: bool) -> DataFrame:
     return runs.select("path", "win", "character", items.alias("items")).where(F.size("items") > 0)
 
 
+def _stored_baskets(spark: SparkSession, tables_dir: str, winners_only: bool) -> DataFrame:
+    """Deck baskets written once to the shared checkpoint folder.
+
+    The itemset and lift plans read their baskets in several branches (group
+    totals, card counts, one pass per itemset size); reading the stored,
+    narrow baskets there keeps the documents parsed once.
+    """
+    checkpoint_root(spark)
+    decks = _first_player_decks(spark, tables_dir, winners_only)
+    return decks.select("win", "character", "items").checkpoint()
+
+
 def frequent_deck_card_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    baskets = _first_player_decks(spark, tables_dir, winners_only=True)
+    baskets = _stored_baskets(spark, tables_dir, winners_only=True)
     return I.frequent_itemsets(baskets, "character", ITEMSET_MIN_SUPPORT, ITEMSET_MAX_SIZE)
 
 
 def card_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decks = _first_player_decks(spark, tables_dir, winners_only=False)
+    decks = _stored_baskets(spark, tables_dir, winners_only=False)
     return I.pair_lift(decks, "character", MIN_PAIR_DECKS)
 
 
