@@ -215,13 +215,20 @@ def ascension_progression(runs: DataFrame) -> DataFrame:
 
 
 def daily_active_accounts(runs: DataFrame) -> DataFrame:
-    days = runs.select("account_id", "run_id", "path", "win", run_day().alias("day"))
-    first = (days.groupBy("account_id").agg(F.min(F.struct(*RUN_ORDER)).alias("_first"))
-             .select(run_day("_first.run_id").alias("day"))
+    """Runs, accounts, wins and first-time accounts per UTC day.
+
+    Runs are first combined per (account, day); both the per-day totals and
+    each account's first day are read from that one aggregate, so the runs
+    are shuffled once and a busy account adds one row per day it played.
+    """
+    per_account_day = (runs.groupBy("account_id", run_day().alias("day"))
+                       .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_win()).alias("wins")))
+    first = (per_account_day.where(F.col("account_id").isNotNull())
+             .groupBy("account_id").agg(F.min("day").alias("day"))
              .groupBy("day").agg(F.count(F.lit(1)).alias("new_accounts")))
-    per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("runs"),
-                                      F.count_distinct("account_id").alias("accounts"),
-                                      F.count_if(is_win()).alias("wins"))
+    per_day = per_account_day.groupBy("day").agg(F.sum("runs").alias("runs"),
+                                                 F.count("account_id").alias("accounts"),
+                                                 F.sum("wins").alias("wins"))
     return (per_day.join(first, "day", "left")
             .select("day", "runs", "accounts", "wins",
                     F.coalesce("new_accounts", F.lit(0)).alias("new_accounts")))
