@@ -47,7 +47,10 @@ def _distinct(spark, tables_dir) -> DataFrame:
 
 
 def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.quarantine(U.classify_uploads(_distinct(spark, tables_dir)))
+    # Classified where read; repeated deliveries are identical, so the narrow
+    # quarantine rows are deduplicated instead of the payloads.
+    classified = U.classify_uploads(tables.run_uploads(spark, tables_dir))
+    return U.quarantine(classified).dropDuplicates(["upload_id"])
 
 
 def upload_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -63,13 +66,14 @@ def upload_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_fields(spark, tables_dir, extra=("run_time",)) -> DataFrame:
-    classified = U.classify_uploads(_distinct(spark, tables_dir))
+    classified = U.classify_uploads(tables.run_uploads(spark, tables_dir))
     valid = classified.where(F.col("reason").isNull()).select(
         "upload_id", "account_id", "file", "received_at", "doc")
     enriched = M.with_run_columns(valid)
     return enriched.select("upload_id", "account_id", "file", "received_at",
                            *U.INGEST_FIELDS[:-2], "floors_reached", *extra,
-                           F.col("killed_by_encounter_raw").alias("killed_by_encounter"))
+                           F.col("killed_by_encounter_raw").alias("killed_by_encounter")
+                           ).dropDuplicates(["upload_id"])
 
 
 def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upload runs table computed in one batch over the whole upload table."""
-    return U.runs_from_uploads(_distinct(spark, tables_dir))
+    return U.runs_from_uploads(tables.run_uploads(spark, tables_dir))
 
 
 def upload_file_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
