@@ -393,23 +393,20 @@ def combat_fights(rooms: DataFrame) -> DataFrame:
     return rooms.where(F.col("room_type").isin(*COMBAT_ROOMS) & F.col("model_id").isNotNull())
 
 
-def encounter_lethality(fights: DataFrame, runs: DataFrame) -> DataFrame:
-    """Input: combat fights with path; runs with killed_by_encounter_raw."""
-    fought = (fights.groupBy("model_id", "path").agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("model_id").agg(F.sum("_n").alias("fights"),
-                                       F.count(F.lit(1)).alias("runs_fought")))
-    kills = (runs.where(F.col("killed_by_encounter_raw").isNotNull()
-                        & (F.col("killed_by_encounter_raw") != F.lit("NONE.NONE")))
-             .groupBy(F.col("killed_by_encounter_raw").alias("model_id"))
-             .agg(F.count(F.lit(1)).alias("kills")))
-    both = fought.join(kills, "model_id", "full")
-    return both.select("model_id",
-                       F.coalesce("fights", F.lit(0)).alias("fights"),
-                       F.coalesce("runs_fought", F.lit(0)).alias("runs_fought"),
-                       F.coalesce("kills", F.lit(0)).alias("kills"),
-                       F.when(F.coalesce("runs_fought", F.lit(0)) > 0,
-                              _rate(F.coalesce("kills", F.lit(0)), F.col("runs_fought")))
-                       .alias("kill_rate"))
+def encounter_lethality(tagged: DataFrame) -> DataFrame:
+    """Input: path, model_id, fight (1 for a combat room) and kill (1 for the
+    run's raw killer; NONE.NONE, meaning nothing killed the player, is no kill)."""
+    rows = tagged.where(F.col("model_id").isNotNull()
+                        & ~((F.col("kill") == 1) & (F.col("model_id") == F.lit("NONE.NONE"))))
+    per_run = (rows.groupBy("model_id", "path")
+               .agg(F.sum("fight").alias("_n"), F.max("kill").alias("_k")))
+    agg = per_run.groupBy("model_id").agg(
+        F.sum("_n").cast("long").alias("fights"),
+        F.count_if(F.col("_n") > 0).alias("runs_fought"),
+        F.sum("_k").cast("long").alias("kills"))
+    return agg.select("model_id", "fights", "runs_fought", "kills",
+                      F.when(F.col("runs_fought") > 0, _rate(F.col("kills"), F.col("runs_fought")))
+                      .alias("kill_rate"))
 
 
 def encounter_difficulty(fights: DataFrame) -> DataFrame:

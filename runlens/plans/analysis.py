@@ -233,9 +233,31 @@ _FLOOR_DAMAGE = (("damage_taken", "$.player_stats[0].damage_taken", "long"),)
 
 
 def encounter_lethality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fights, runs fought and kills per encounter, from one pass over the runs.
+
+    Each run yields one row per combat room and one row for its killer, in a
+    single generator, so the documents are read once for both counts.
+    """
     runs = runs_with_docs(spark, tables_dir)
-    fights = A.combat_fights(M.encounters(runs, keep=("path",)))
-    return A.encounter_lethality(fights, runs.select("path", "killed_by_encounter_raw"))
+    empty = M.empty_variant_array()
+    rooms = F.flatten(F.transform(
+        F.coalesce(J.as_array(J.get("doc", "$.map_point_history")), empty),
+        lambda act: F.flatten(F.transform(
+            F.coalesce(J.as_array(act), empty),
+            lambda node: F.coalesce(J.as_array(J.get(node, "$.rooms")), empty)))))
+    staged = runs.select("path", "killed_by_encounter_raw", rooms.alias("_rooms"))
+    fights = F.transform(
+        F.filter(F.transform("_rooms", lambda r: F.struct(
+            J.as_string(J.get(r, "$.room_type")).alias("room_type"),
+            J.as_string(J.get(r, "$.model_id")).alias("model_id"))),
+            lambda r: r["room_type"].isin(*A.COMBAT_ROOMS) & r["model_id"].isNotNull()),
+        lambda r: F.struct(r["model_id"].alias("model_id"), F.lit(1).alias("fight"),
+                           F.lit(0).alias("kill")))
+    killer = F.struct(F.col("killed_by_encounter_raw").alias("model_id"), F.lit(0).alias("fight"),
+                      F.lit(1).alias("kill"))
+    tagged = (staged.select("path", F.explode(F.concat(fights, F.array(killer))).alias("_t"))
+              .select("path", "_t.*"))
+    return A.encounter_lethality(tagged)
 
 
 def encounter_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
