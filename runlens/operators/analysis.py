@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.time import epoch_to_date, epoch_to_timestamp, utc_month_start
 from runlens.operators.sequence import Running, running_aggregates
+from runlens.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 7200
 WILSON_Z = 1.96
@@ -146,8 +147,16 @@ def account_summary(runs: DataFrame) -> DataFrame:
 
 
 def _ordered_runs(runs: DataFrame, *cols: str) -> DataFrame:
+    """The narrow per-run rows of the account scans, stored once.
+
+    A running aggregate reads its input in two branches (rows within a day,
+    and per-day totals for the carry-in), and sessions chain two of them; the
+    rows are written to the shared checkpoint folder so those branches read a
+    few columns per run instead of parsing the documents again.
+    """
+    checkpoint_root(runs.sparkSession)
     return runs.select("account_id", *RUN_ORDER, *cols,
-                       F.floor(F.col("run_id") / 86400).alias("_day"))
+                       F.floor(F.col("run_id") / 86400).alias("_day")).checkpoint()
 
 
 def account_win_streaks(runs: DataFrame) -> DataFrame:
