@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every runlens job relies on.  Times are computed with explicit UTC
 # arithmetic, but a UTC session keeps printed timestamps unambiguous.
@@ -62,16 +63,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+# Folders named by scratch_path in this process: the only ones drop_scratch removes.
+_scratch_folders: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job's state."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A new, unique folder name below the checkpoint root for one job's state.
+
+    The folder is created by whatever Spark writes there, on the file system
+    that Spark resolves the path to.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _scratch_folders.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` named earlier in this process."""
+    if path not in _scratch_folders:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _scratch_folders.discard(path)
+
+
+def store_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back.
+
+    This cuts the lineage: later steps read the files, also after an executor
+    is lost, and never compute ``df`` again.
+    """
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
