@@ -59,27 +59,20 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of_batch(text)
 
 
-def _index_keys(max_bits: int, deleted_bit: int) -> Column:
-    """Join keys of column ``fp``: whole segments, and segments without one bit.
+def _index_variants(max_bits: int) -> Column:
+    """What the index keeps of a fingerprint: ``kept`` bits, and the ``deleted`` bit if any.
 
-    A segment that lost bit i is indexed only where that bit was ``deleted_bit``,
-    so the two sides of the join hold the pairs that differ exactly there.
+    Each segment has one variant without deletion and one for each of its bits.
     """
     segments = max_bits // 2 + 1
     bounds = [BITS * i // segments for i in range(segments + 1)]
-    fp = F.col("fp")
-    keys = []
-    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        mask = ((1 << (high - low)) - 1) << low
-        segment = fp.bitwiseAND(F.lit(_signed(mask)))
-        keys.append(F.struct(F.lit(number * (BITS + 1) + BITS).alias("variant"), segment.alias("bits")))
-        for bit in range(low, high):
-            one = F.lit(_signed(1 << bit))
-            is_set = fp.bitwiseAND(one) != 0
-            rest = segment.bitwiseAND(F.lit(_signed(mask & ~(1 << bit))))
-            keys.append(F.when(is_set if deleted_bit else ~is_set, F.struct(
-                F.lit(number * (BITS + 1) + bit).alias("variant"), rest.alias("bits"))))
-    return F.array(*keys)
+    variants = []
+    for low, high in zip(bounds, bounds[1:]):
+        whole = ((1 << (high - low)) - 1) << low
+        variants += [(whole, 0), *((whole & ~(1 << bit), 1 << bit) for bit in range(low, high))]
+    return F.array(*(F.struct(F.lit(number).alias("variant"), F.lit(_signed(kept)).alias("kept"),
+                              F.lit(_signed(deleted)).alias("deleted"))
+                     for number, (kept, deleted) in enumerate(variants)))
 
 
 def _signed(value: int) -> int:
@@ -93,14 +86,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     text, however many, take part as one row.  A pair can appear once for each
     segment that it shares.
     """
-    def side(name: str, deleted_bit: int) -> DataFrame:
-        return (distinct.select(F.col("fp").alias(name), F.explode(_index_keys(max_bits, deleted_bit)).alias("key"))
-                .where("key IS NOT NULL").select(name, "key.variant", "key.bits"))
-
-    whole_segment = F.col("variant") % (BITS + 1) == BITS
-    return (side("a", 0).join(side("b", 1), ["variant", "bits"])
+    def side(name: str, bit_is_set: bool) -> DataFrame:
+        # A deleted bit is clear on one side and set on the other, so equal segments
+        # meet only in the variant without deletion.
+        exploded = distinct.select(F.col("fp").alias(name), F.inline(_index_variants(max_bits)))
+        bit = F.col(name).bitwiseAND(F.col("deleted"))
+        return (exploded.where((F.col("deleted") == 0) | ((bit != 0) if bit_is_set else (bit == 0)))
+                .select(name, "variant", "deleted", F.col(name).bitwiseAND(F.col("kept")).alias("bits")))
+
+    return (side("a", False).join(side("b", True).drop("deleted"), ["variant", "bits"])
             .where((F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-                   & (~whole_segment | (F.col("a") < F.col("b"))))
+                   & ((F.col("deleted") != 0) | (F.col("a") < F.col("b"))))
             .select("a", "b"))
 
 
