@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.session import scratch_path, store_table
+
 WINDOW_LINES = 2
 LONG_LINE_WORDS = 50  # a line of so many words is a run by itself
 
@@ -54,7 +56,16 @@ def _runs(window: int) -> Column:
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    window: int = WINDOW_LINES) -> DataFrame:
-    """``id`` and ``repeated``, the indexes of lines to delete, for documents that have any."""
+    """``id`` and ``repeated``, the indexes of lines to delete, for documents that have any.
+
+    Counts are stored before they are joined back, so that Spark can split the
+    partition of a very common line between tasks.
+    """
+    spark = documents.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return store_table(spark, rows, scratch_path(spark, name))
+
     sequences = (documents.where(F.col(id_column).isNotNull())
                  .select(F.col(id_column).alias("id"), _line_sequence(F.col(text_column)).alias("lines")))
     fingerprints = (sequences.withColumn("place", F.explode(_fingerprint_places(F.col("lines"), window)))
@@ -62,11 +73,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
                     .select(F.element_at("lines", F.col("place") + 1)["hash"].alias("hash"), "id",
                             F.slice("lines", F.col("first") + 1, F.lit(2 * window - 1)).alias("near"),
                             (F.col("place") - F.col("first")).alias("middle")))
-    shared = fingerprints.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    runs = (fingerprints.join(shared, "hash").select("id", F.explode(_runs(window)).alias("run"))
-            .select("run.name", F.struct("id", F.element_at("run.lines", 1).alias("line")).alias("where"), "run.lines"))
-    earliest = runs.groupBy("name").agg(F.min("where").alias("earliest"), F.max("where").alias("latest")).where(
-        "earliest < latest").select("name", "earliest")
+    shared = stored(fingerprints.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"),
+                    "shared-lines")
+    runs = stored(fingerprints.join(shared, "hash").select("id", F.explode(_runs(window)).alias("run"))
+                  .select("run.name", F.struct("id", F.element_at("run.lines", 1).alias("line")).alias("where"),
+                          "run.lines"), "line-runs")
+    earliest = stored(runs.groupBy("name").agg(F.min("where").alias("earliest"), F.max("where").alias("latest"))
+                      .where("earliest < latest").select("name", "earliest"), "earliest-runs")
     return (runs.join(earliest, "name").where("where > earliest")
             .select("where.id", F.explode("lines").alias("line"))
             .groupBy("id").agg(F.collect_set("line").alias("repeated")))
