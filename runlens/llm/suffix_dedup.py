@@ -188,7 +188,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, id_colum
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     known = texts.where("doc_id IS NOT NULL AND octet_length(text) >= " + str(PASSAGE))
     sampled = known.select("doc_id", F.explode(_buckets(F.col("text"))).alias("bucket"))
-    sizes = sampled.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Stored, so that Spark can split the join's partition of a very common bucket.
+    sizes = store_table(spark, sampled.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"),
+                        scratch_path(spark, "bucket-sizes"))
     shared = store_table(spark, sampled.join(sizes, "bucket").groupBy("doc_id").agg(
         F.collect_set("bucket").alias("buckets"),
         F.collect_set(F.when(F.col("size") > CROWDED, F.col("bucket"))).alias("crowded")),
