@@ -23,7 +23,7 @@ from runlens.session import ship_package
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
-TRAINING_DOCUMENTS = 1500  # of either label, at most
+TRAINING_DOCUMENTS = 500  # of either label, at most
 TRAINING_LINES = 200  # of one training document
 TRAINING_STEPS = 150
 
