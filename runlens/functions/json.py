@@ -32,6 +32,8 @@ NUMERIC_TYPES = (TYPE_INT, TYPE_FLOAT)
 # JSON's insignificant whitespace: space, tab, line feed, carriage return.
 _JSON_WS = "[ \\t\\n\\r]*"
 
+_END_MARK = "end of text"
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -40,12 +42,13 @@ def _c(col) -> Column:
 def parse_single_value(text) -> Column:
     """Parse text that must hold exactly one JSON value.
 
-    The text is wrapped in ``[`` ... ``]`` so that trailing text or a second
-    value makes the parse fail or yield more than one element.  NaN and a key
+    The text is wrapped as the first of two array elements, the second being an
+    end mark.  Trailing text or a second value makes the parse fail or puts
+    something else where the mark belongs.  NaN and a key
     repeated within one object are rejected by the parser.  Returns the
     wrapped VARIANT array; use :func:`single_element` / :func:`is_single`.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f', "{_END_MARK}"]')))
 
 
 def single_element(wrapped) -> Column:
@@ -56,7 +59,8 @@ def is_single(wrapped) -> Column:
     w = _c(wrapped)
     return (w.isNotNull()
             & F.try_variant_get(w, "$[0]", "variant").isNotNull()
-            & F.try_variant_get(w, "$[1]", "variant").isNull())
+            & F.coalesce(F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK), F.lit(False))
+            & F.try_variant_get(w, "$[2]", "variant").isNull())
 
 
 def starts_as_object(text) -> Column:

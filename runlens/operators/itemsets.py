@@ -37,7 +37,8 @@ def frequent_itemsets(baskets: DataFrame, group: str, min_support: float,
     Input: one row per basket with ``group`` and ``items`` (distinct strings).
     Output: group, items (sorted array), support_count, support.
     """
-    b = baskets.select(group, F.array_sort(F.array_distinct("items")).alias("items"))
+    # Inside a struct, a null group equals itself, so it takes part in the joins.
+    b = baskets.select(F.struct(group).alias(group), F.array_sort(F.array_distinct("items")).alias("items"))
     totals = b.groupBy(group).agg(F.count(F.lit(1)).alias("_baskets"))
     threshold = F.col("_baskets") * F.lit(min_support)
 
@@ -59,7 +60,7 @@ def frequent_itemsets(baskets: DataFrame, group: str, min_support: float,
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
-    return out.select(group, "items", "support_count",
+    return out.select(F.col(group)[group].alias(group), "items", "support_count",
                       (F.col("support_count") / F.col("_baskets")).alias("support"))
 
 
@@ -69,7 +70,8 @@ def pair_lift(decks: DataFrame, group: str, min_count: int) -> DataFrame:
 
     Input: one row per deck with ``group``, ``win`` and ``items``.
     """
-    d = decks.select(group, F.coalesce("win", F.lit(False)).alias("_win"),
+    # Inside a struct, a null group equals itself, so it takes part in the joins.
+    d = decks.select(F.struct(group).alias(group), F.coalesce("win", F.lit(False)).alias("_win"),
                      F.array_sort(F.array_distinct("items")).alias("items"))
     base = d.groupBy(group).agg(F.count(F.lit(1)).alias("_decks"), F.count_if("_win").alias("_wins"))
     singles = (d.select(group, F.explode("items").alias("_item"))
@@ -85,5 +87,5 @@ def pair_lift(decks: DataFrame, group: str, min_count: int) -> DataFrame:
     group_rate = F.col("_wins").cast("double") / F.col("_decks")
     win_rate = F.col("wins").cast("double") / F.col("decks")
     return (pairs.join(base, group)
-            .select(group, "card_a", "card_b", "decks", "wins", win_rate.alias("win_rate"),
+            .select(F.col(group)[group].alias(group), "card_a", "card_b", "decks", "wins", win_rate.alias("win_rate"),
                     F.when(group_rate > 0, win_rate / group_rate).alias("lift")))

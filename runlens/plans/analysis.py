@@ -152,7 +152,7 @@ def card_pick_rate_by_character(spark: SparkSession, tables_dir: str) -> DataFra
     choices = M.card_choices(with_roster, keep=("path", "roster"))
     resolved = choices.select(
         "card_id", "was_picked",
-        F.filter("roster", lambda p: p["id"] == F.col("player_id"))[0]["character"].alias("character"))
+        F.get(F.filter("roster", lambda p: p["id"] == F.col("player_id")), F.lit(0))["character"].alias("character"))
     return A.card_pick_rate_by_character(resolved, tables.content_catalog(spark, tables_dir))
 
 
@@ -188,7 +188,7 @@ def _first_player_decks(spark, tables_dir, winners_only: bool) -> DataFrame:
         F.transform(F.coalesce(J.as_array(first), J.as_array(F.parse_json(F.lit("[]")))),
                     lambda c: J.as_string(J.get(c, "$.id"))),
         lambda x: x.isNotNull()))
-    return runs.select("path", "win", "character", items.alias("items")).where(F.size("items") > 0)
+    return runs.select("path", "win", "character", items.alias("items"))
 
 
 def _stored_baskets(spark: SparkSession, tables_dir: str, winners_only: bool) -> DataFrame:

@@ -51,23 +51,6 @@ def is_history_run_file(path="path", file="file") -> Column:
     return f.endswith(RUN_SUFFIX) & (F.regexp_extract(p, HISTORY_FILE_PATTERN, 1) == f)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one task per core.
-
-    A small input can arrive as a few large row groups (few scan tasks) while
-    parsing documents is CPU-bound.  When a batch scan yields fewer
-    partitions than the default parallelism, rows are spread round-robin
-    first; a large input already has far more partitions and is left alone,
-    so no shuffle is added at scale.  Streams are never spread.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def candidates(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per candidate run file: path, account_id, profile, file, raw.
 
@@ -75,7 +58,7 @@ def candidates(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     columns of the file table to carry along (e.g. size, modified_at).
     """
     kept = files.where(is_history_run_file()).select(*FILE_COLUMNS, *extra, "content")
-    return spread_for_parsing(kept).select(*FILE_COLUMNS, *extra, decode_utf8("content").alias("raw"))
+    return kept.select(*FILE_COLUMNS, *extra, decode_utf8("content").alias("raw"))
 
 
 def _empty_array() -> Column:
