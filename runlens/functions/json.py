@@ -143,6 +143,27 @@ def example_text(v, type_name, arr=None) -> Column:
             .otherwise(scalar_text(v, t)))
 
 
+# Numbers that VARIANT does not write back as they were: with a fraction, an exponent or over 18 digits.
+_REWRITTEN_NUMBER = r"-?(?:[0-9]{19,}|[0-9]+(?=[.eE]))(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING_OR_REST = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'
+
+
+def sorted_json_text(v, json_text) -> Column:
+    """Compact JSON of an array or object, the keys of every object in it sorted.
+
+    VARIANT keeps keys sorted, so writing ``v`` gives that order.  It would write
+    ``110.0`` as ``110``; where ``json_text``, the value's own text, has such
+    numbers, they pass through as strings that start with a control character.
+    """
+    text = _c(json_text)
+    as_strings = F.array_join(F.transform(
+        F.regexp_extract_all(text, F.lit(_STRING_OR_REST), F.lit(0)),
+        lambda part: F.when(part.startswith('"'), part)
+        .otherwise(F.regexp_replace(part, f"({_REWRITTEN_NUMBER})", '"\\\\u0001$1"'))), "")
+    with_numbers = F.regexp_replace(F.to_json(F.try_parse_json(as_strings)), r'"\\u0001([^"]*)"', "$1")
+    return F.when(text.rlike(_REWRITTEN_NUMBER), with_numbers).otherwise(F.to_json(_c(v)))
+
+
 def is_truthy(v, type_name=None) -> Column:
     """Python truthiness of a JSON value (null, false, 0, "", [], {} are false).
 

@@ -8,8 +8,8 @@ Two families:
   key path, level, type and example, and the catalogues built on it.
 
 Type names and value texts follow :mod:`runlens.functions.json`.  A
-container's value text is compact JSON as written by Spark's JSON writer
-(keys in document order, floats as ``110.0``), read from the raw text.
+container's value text is compact JSON with the keys of every object sorted and
+floats as ``110.0``.
 
 The walk is computed per document: level ``k``'s node array is derived from
 level ``k - 1``'s with higher-order functions inside the same row, then all
@@ -60,7 +60,8 @@ def key_counts_per_file(entries: DataFrame) -> DataFrame:
 
 
 def _value_text(value: Column, type_col: Column, json_text: Column) -> Column:
-    return F.when(type_col.isin(J.TYPE_LIST, J.TYPE_DICT), json_text).otherwise(J.scalar_text(value, type_col))
+    return (F.when(type_col.isin(J.TYPE_LIST, J.TYPE_DICT), J.sorted_json_text(value, json_text))
+            .otherwise(J.scalar_text(value, type_col)))
 
 
 def key_value_texts(entries: DataFrame) -> DataFrame:

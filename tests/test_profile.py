@@ -31,7 +31,7 @@ def _value_texts(value):
     out = []
     for v in items:
         if isinstance(v, (list, dict)):
-            out.append(json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+            out.append(json.dumps(v, separators=(",", ":"), ensure_ascii=False, sort_keys=True))
         else:
             out.append(scalar_text(v))
     return out
@@ -61,6 +61,17 @@ def test_key_profile_example(spark):
     assert avg == {"a": 1.33, "b": 1.0, "e": 0.0}
 
 
+def test_value_texts_have_sorted_keys(spark):
+    """Objects that differ in key order alone are one value; numbers and strings stay as written."""
+    files = _files(spark, {
+        "1.run": r'{"k":{"b":1,"a":{"z":110.0,"c":"é \" 1.50, x"}}, "l":[[{"y":1,"x":2}]]}',
+        "2.run": r'{"k":{"a":{"c":"é \" 1.50, x","z":110.0},"b":1}, "l":[[{"x":2,"y":1}],[-0.5,12345678901234567890]]}'})
+    texts = P.key_value_texts(P.top_level_entries(rf.profiled_documents(files)))
+    assert {tuple(r) for r in P.key_distinct_values(texts).collect()} == {
+        ("k", r'{"a":{"c":"é \" 1.50, x","z":110.0},"b":1}', 2),
+        ("l", '[{"x":2,"y":1}]', 2), ("l", "[-0.5,12345678901234567890]", 1)}
+
+
 def test_average_rounds_exact_ties_to_even(spark):
     docs = {f"{i}.run": json.dumps({"k": [0] * (3 if i < 27 else 2)}) for i in range(40)}
     files = _files(spark, docs)
