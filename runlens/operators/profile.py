@@ -147,17 +147,8 @@ def _tag_level(level: int):
                               n["value"].alias("value"))
 
 
-def walk(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL, keep: Iterable[str] = ("path",),
-         arrays: str = "all", with_root: bool = False) -> DataFrame:
-    """One row per node below the root, down to ``max_level`` (inclusive).
-
-    Output: kept columns, key_path, level, type, example (``{...}``,
-    ``[N items]`` or the scalar text), value_text (scalars only) and num (the
-    value as double for int and float nodes).  ``with_root`` adds one row per
-    document with level 0 and a NULL key_path, so document totals can be
-    computed in the same aggregation.
-    """
-    keep = list(dict.fromkeys(keep))
+def _with_levels(docs: DataFrame, max_level: int, keep: list[str], arrays: str = "all") -> DataFrame:
+    """Kept columns and, for each level ``k``, the array ``_l<k>`` of its nodes (key_path, value)."""
     top = F.transform(F.map_entries(J.as_object("doc")),
                       lambda e: F.struct(e["key"].alias("key_path"), e["value"].alias("value")))
     df = docs.select(*keep, top.alias("_l1"))
@@ -165,25 +156,66 @@ def walk(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL, keep: Iterable[str
         prev = F.col(f"_l{level - 1}")
         nxt = F.flatten(F.transform(prev, lambda n: F.coalesce(_children(n, arrays), _empty_nodes(n))))
         df = df.withColumn(f"_l{level}", nxt)
+    return df
+
+
+def walk(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL, keep: Iterable[str] = ("path",),
+         arrays: str = "all") -> DataFrame:
+    """One row per node below the root, down to ``max_level`` (inclusive).
+
+    Output: kept columns, key_path, level, type, example (``{...}``,
+    ``[N items]`` or the scalar text), value_text (scalars only) and num (the
+    value as double for int and float nodes).
+    """
+    keep = list(dict.fromkeys(keep))
+    df = _with_levels(docs, max_level, keep, arrays)
     levels = [F.transform(f"_l{k}", _tag_level(k)) for k in range(1, max_level + 1)]
-    if with_root:
-        levels.insert(0, F.array(F.struct(F.lit(None).cast("string").alias("key_path"),
-                                          F.lit(0).alias("level"),
-                                          F.lit(None).cast("variant").alias("value"))))
     nodes = df.select(*keep, F.explode(F.concat(*levels)).alias("_n"))
     nodes = nodes.select(*keep, "_n.key_path", F.col("_n.level").cast("int").alias("level"),
                          F.col("_n.value").alias("value"))
     typed = J.staged(nodes, ("_arr", J.as_array("value")), ("_obj", J.as_object("value")))
-    typed = typed.withColumn("type", F.when(F.col("level") > 0, J.json_type(
-        "value", arr=F.col("_arr"), obj=F.col("_obj"))))
+    typed = typed.withColumn("type", J.json_type("value", arr=F.col("_arr"), obj=F.col("_obj")))
     return typed.select(
         *keep, "key_path", "level", "type",
-        F.when(F.col("level") > 0, J.example_text("value", F.col("type"), arr=F.col("_arr"))).alias("example"),
+        J.example_text("value", F.col("type"), arr=F.col("_arr")).alias("example"),
         F.when(F.col("type").isin(*J.SCALAR_TYPES), J.scalar_text("value", F.col("type"))).alias("value_text"),
         F.when(F.col("type").isin(*J.NUMERIC_TYPES), F.try_variant_get("value", "$", "double")).alias("num"),
     )
 
 
+# Reports that count documents find what is distinct inside each document first,
+# so rows are never grouped by document again.
+
+def _signature(level: int):
+    return lambda n: F.concat_ws(" ", F.lit(str(level)), J.json_type(n["value"]), n["key_path"])
+
+
+def node_signatures(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL,
+                    keep: Iterable[str] = ("path",)) -> DataFrame:
+    """One row per document: kept columns and ``signatures``, a text for each node.
+
+    The text is level, type and key path with spaces between; only the key path,
+    which comes last, can hold spaces itself.  See :func:`signature_columns`.
+    """
+    keep = list(dict.fromkeys(keep))
+    texts = [F.transform(f"_l{k}", _signature(k)) for k in range(1, max_level + 1)]
+    return _with_levels(docs, max_level, keep).select(*keep, F.concat(*texts).alias("signatures"))
+
+
+def signature_columns(signature: str = "signature") -> list[Column]:
+    parts = F.split(signature, " ", 3)
+    return [parts[2].alias("key_path"), parts[1].alias("type"), parts[0].cast("int").alias("level")]
+
+
+def _counted(signatures: DataFrame, array: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose ``nodes`` and ``documents`` add up to the counts of each ``signature``."""
+    per_node = F.transform(array, lambda s: F.struct(
+        s.alias("signature"), F.lit(1).alias("nodes"), F.lit(0).alias("documents")))
+    per_document = F.transform(F.array_distinct(array), lambda s: F.struct(
+        s.alias("signature"), F.lit(0).alias("nodes"), F.lit(1).alias("documents")))
+    return signatures.select(*keep, F.inline(F.concat(per_node, per_document)))
+
+
 def structure(nodes: DataFrame) -> DataFrame:
     """Distinct (key_path, type, level), sorted on all three in binary order."""
     return (nodes.select("key_path", "type", "level").distinct()
@@ -196,48 +228,79 @@ def structure_examples(nodes: DataFrame) -> DataFrame:
             .orderBy("key_path", "type"))
 
 
-def path_node_counts(nodes: DataFrame, doc_col: str = "path") -> DataFrame:
-    per_doc = nodes.groupBy("key_path", "type", "level", doc_col).agg(F.count(F.lit(1)).alias("_n"))
-    return (per_doc.groupBy("key_path", "type", "level")
-            .agg(F.sum("_n").alias("nodes"), F.count(F.lit(1)).alias("documents")))
+def path_node_counts(signatures: DataFrame) -> DataFrame:
+    """Nodes, and documents with such a node, per key path, type and level."""
+    return (_counted(signatures, "signatures").groupBy("signature")
+            .agg(F.sum("nodes").alias("nodes"), F.sum("documents").alias("documents"))
+            .select(*signature_columns(), "nodes", "documents"))
 
 
-def path_type_conflicts(nodes: DataFrame) -> DataFrame:
-    per_doc = nodes.groupBy("key_path", "type", "path").agg(F.count(F.lit(1)).alias("_n"))
-    per_type = per_doc.groupBy("key_path", "type").agg(
-        F.sum("_n").alias("nodes"), F.count(F.lit(1)).alias("documents"), F.min("path").alias("example_path"))
+def path_type_conflicts(signatures: DataFrame) -> DataFrame:
+    """Key paths with values of two or more types: counts and the first document of each type."""
+    without_level = signatures.select("path", F.transform(
+        "signatures", lambda s: F.regexp_replace(s, "^[0-9]+", "0"))
+        .alias("signatures"))
+    per_type = (_counted(without_level, "signatures", ("path",)).groupBy("signature")
+                .agg(F.sum("nodes").alias("nodes"), F.sum("documents").alias("documents"),
+                     F.min("path").alias("example_path"))
+                .select(*signature_columns(), "nodes", "documents", "example_path"))
     # One window row per (path, type) pair of the catalogue.
     types = F.count(F.lit(1)).over(Window.partitionBy("key_path"))
     return (per_type.withColumn("_types", types).where(F.col("_types") >= 2)
             .select("key_path", "type", "nodes", "documents", "example_path"))
 
 
-def _docs_with_path(nodes_with_root: DataFrame, group: list[str]) -> DataFrame:
+def document_shapes(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
+    """Each distinct set of (key_path, type, level), shown by the first document that has it.
+
+    Output, a row per node kind of each shape: path (of the document shown),
+    documents (how many have the shape), key_path, type, level and the smallest
+    example in that document.  Objects without keys have no row.  Shapes are
+    grouped by digest, so the shuffle carries one short row per document.
+    """
+    shape = F.sha2(F.array_join(F.array_sort(F.array_distinct("signatures")), "\n"), 256)
+    shown = (node_signatures(docs, max_level).where(F.size("signatures") > 0)
+             .groupBy(shape.alias("shape"))
+             .agg(F.min("path").alias("path"), F.count(F.lit(1)).alias("documents"))
+             .select("path", "documents"))
+    nodes = walk(docs.join(shown, "path"), max_level, keep=("path", "documents"))
+    return (nodes.groupBy("path", "documents", "key_path", "type", "level")
+            .agg(F.min("example").alias("example_value")))
+
+
+def document_paths(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per document and distinct key path in it, and one with a NULL key path per document."""
+    keep = list(dict.fromkeys(keep))
+    paths = [F.transform(f"_l{k}", lambda n: n["key_path"]) for k in range(1, max_level + 1)]
+    every = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.concat(*paths)))
+    return _with_levels(docs, max_level, keep).select(*keep, F.explode(every).alias("key_path"))
+
+
+def _docs_with_path(paths: DataFrame, group: list[str]) -> DataFrame:
     """(group..., key_path, documents, _total): documents holding each path and
-    the group's document count, taken from the root rows of the same walk."""
+    the group's document count, taken from the rows without a key path."""
     keys = group or ["_all"]
-    rows = nodes_with_root if group else nodes_with_root.withColumn("_all", F.lit(0))
-    per_doc = rows.select(*keys, "key_path", "path").distinct()
-    counts = per_doc.groupBy(*keys, "key_path").agg(F.count(F.lit(1)).alias("documents"))
+    rows = paths if group else paths.withColumn("_all", F.lit(0))
+    counts = rows.groupBy(*keys, "key_path").agg(F.count(F.lit(1)).alias("documents"))
     totals = (counts.where(F.col("key_path").isNull())
               .select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("documents").alias("_total")))
-    paths = counts.where(F.col("key_path").isNotNull())
-    cond = [paths[k].eqNullSafe(totals[f"_t_{k}"]) for k in keys]
-    return paths.join(totals, cond).select(*group, "key_path", "documents", "_total")
+    held = counts.where(F.col("key_path").isNotNull())
+    cond = [held[k].eqNullSafe(totals[f"_t_{k}"]) for k in keys]
+    return held.join(totals, cond).select(*group, "key_path", "documents", "_total")
 
 
-def path_coverage(nodes_with_root: DataFrame) -> DataFrame:
+def path_coverage(paths: DataFrame) -> DataFrame:
     """Share of documents containing each key path.  The document total is a
     one-row aggregate, so attaching it to every path is a join with one row."""
-    d = _docs_with_path(nodes_with_root, [])
+    d = _docs_with_path(paths, [])
     return d.select("key_path", "documents", F.col("_total").alias("total_documents"),
                     (F.col("documents") / F.col("_total")).alias("coverage"))
 
 
-def schema_drift(nodes_with_root: DataFrame) -> DataFrame:
+def schema_drift(paths: DataFrame) -> DataFrame:
     """Per (schema_version, build_id, key_path): documents holding the path and
     the group's document count."""
-    d = _docs_with_path(nodes_with_root, ["schema_version", "build_id"])
+    d = _docs_with_path(paths, ["schema_version", "build_id"])
     return d.select("schema_version", "build_id", "key_path", "documents",
                     F.col("_total").alias("group_documents"),
                     (F.col("documents") / F.col("_total")).alias("share"))

@@ -60,42 +60,53 @@ def sample_documents(spark: SparkSession, tables_dir: str, n_docs: int = SAMPLE_
     return profiled(spark, tables_dir).select("path", "raw").orderBy("path").limit(n_docs)
 
 
-def _nodes(spark, tables_dir, max_level=P.DEFAULT_MAX_LEVEL, with_root=False, keep=("path",)):
-    return P.walk(profiled(spark, tables_dir), max_level, keep=keep, with_root=with_root)
+def _nodes(spark, tables_dir, max_level=P.DEFAULT_MAX_LEVEL, n_docs=None, arrays="all"):
+    docs = profiled(spark, tables_dir)
+    if n_docs is not None:
+        docs = docs.orderBy("path").limit(n_docs)
+    return P.walk(docs, max_level, arrays=arrays)
+
+
+# The structure reports cover every document and array element.  ``n_docs=1`` and
+# ``arrays="first"`` inspect the first document by path, with one element of each array.
+
+def structure_shallow(spark: SparkSession, tables_dir: str, n_docs: int | None = None,
+                      arrays: str = "all") -> DataFrame:
+    return P.structure(_nodes(spark, tables_dir, P.SHALLOW_MAX_LEVEL, n_docs, arrays))
 
 
-def structure_shallow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.structure(_nodes(spark, tables_dir, P.SHALLOW_MAX_LEVEL))
+def structure_deep(spark: SparkSession, tables_dir: str, n_docs: int | None = None, arrays: str = "all") -> DataFrame:
+    return P.structure(_nodes(spark, tables_dir, n_docs=n_docs, arrays=arrays))
 
 
-def structure_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.structure(_nodes(spark, tables_dir))
+def structure_examples(spark: SparkSession, tables_dir: str, n_docs: int | None = None,
+                       arrays: str = "all") -> DataFrame:
+    return P.structure_examples(_nodes(spark, tables_dir, n_docs=n_docs, arrays=arrays))
 
 
-def structure_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.structure_examples(_nodes(spark, tables_dir))
+def document_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct document structure, each shown by one file."""
+    return P.document_shapes(profiled(spark, tables_dir))
 
 
 def path_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.path_node_counts(_nodes(spark, tables_dir))
+    return P.path_node_counts(P.node_signatures(profiled(spark, tables_dir)))
 
 
 def path_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.path_type_conflicts(_nodes(spark, tables_dir))
+    return P.path_type_conflicts(P.node_signatures(profiled(spark, tables_dir)))
 
 
 def path_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.path_coverage(_nodes(spark, tables_dir, with_root=True))
+    return P.path_coverage(P.document_paths(profiled(spark, tables_dir)))
 
 
 def schema_drift_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = profiled(spark, tables_dir)
-    docs = docs.select("path", "doc",
-                       J.get("doc", "$.schema_version").alias("_sv"), J.get("doc", "$.build_id").alias("_b"))
-    docs = docs.select("path", "doc", J.as_long("_sv").alias("schema_version"),
+    docs = docs.select("doc", J.get("doc", "$.schema_version").alias("_sv"), J.get("doc", "$.build_id").alias("_b"))
+    docs = docs.select("doc", J.as_long("_sv").alias("schema_version"),
                        J.as_string("_b").alias("build_id"))
-    nodes = P.walk(docs, P.DEFAULT_MAX_LEVEL, keep=("path", "schema_version", "build_id"), with_root=True)
-    return P.schema_drift(nodes)
+    return P.schema_drift(P.document_paths(docs, keep=("schema_version", "build_id")))
 
 
 def path_distinct_values_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,10 +92,18 @@ def upload_file_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = U.classify_uploads(_distinct(spark, tables_dir))
+    """Key paths, types and levels of usable payloads, with the number of uploads that hold them.
+
+    Repeated deliveries are removed from the short lists of what each payload
+    holds, so payloads are never shuffled.
+    """
+    classified = U.classify_uploads(tables.run_uploads(spark, tables_dir))
     docs = classified.where(F.col("reason").isNull()).select("upload_id", "doc")
-    nodes = P.walk(docs, P.DEFAULT_MAX_LEVEL, keep=("upload_id",))
-    return P.path_node_counts(nodes, doc_col="upload_id").select("key_path", "type", "level", "documents")
+    held = (P.node_signatures(docs, keep=("upload_id",))
+            .select("upload_id", F.array_distinct("signatures").alias("signatures")).dropDuplicates(["upload_id"]))
+    return (held.select(F.explode("signatures").alias("signature"))
+            .groupBy("signature").agg(F.count(F.lit(1)).alias("documents"))
+            .select(*P.signature_columns(), "documents"))
 
 
 def weekly_active_accounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

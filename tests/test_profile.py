@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
-from brute import example, profiled_docs, scalar_text, type_name, walk
+from brute import as_long, as_string, example, profiled_docs, scalar_text, type_name, walk
 from conftest import table_rows
 from runlens.operators import profile as P
 from runlens.plans import profile as plans
@@ -184,8 +185,50 @@ def test_coverage_and_conflicts(spark, sf001):
     assert conflicts == {k for k, t in types.items() if len(t) >= 2}
 
 
+def test_schema_drift_counts_documents_per_version(spark, sf001):
+    docs = profiled_docs(table_rows(sf001, "run_files"))
+    groups, holders = Counter(), Counter()
+    for _, doc in docs:
+        group = (as_long(doc.get("schema_version")), as_string(doc.get("build_id")))
+        groups[group] += 1
+        holders.update((*group, key_path) for key_path in {n[0] for n in walk(doc, 10)})
+    got = {(r["schema_version"], r["build_id"], r["key_path"]): (r["documents"], r["group_documents"])
+           for r in plans.schema_drift_by_version(spark, sf001).collect()}
+    assert got == {k: (n, groups[k[:2]]) for k, n in holders.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_document_shapes(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    shapes = defaultdict(list)
+    for path, doc in profiled_docs(table_rows(tables_dir, "run_files")):
+        shapes[frozenset((p, type_name(v), n) for p, n, v in walk(doc, 10))].append((path, doc))
+    expected = {}
+    for members in shapes.values():
+        path, doc = min(members, key=lambda m: m[0])
+        for key_path, level, value in walk(doc, 10):
+            key = (path, len(members), key_path, type_name(value), level)
+            expected[key] = min(expected.get(key, example(value)), example(value))
+    got = [tuple(r) for r in plans.document_shapes(spark, tables_dir).collect()]
+    assert sorted(got) == sorted((*k, v) for k, v in expected.items())
+
+
+def test_documents_are_counted_without_grouping_by_path(spark, sf0001):
+    for report in (plans.path_node_counts, plans.path_type_conflicts, plans.path_coverage,
+                   plans.schema_drift_by_version):
+        plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" in plan
+        assert not re.search(r"hashpartitioning\([^)]*\bpath#", plan)
+
+
+def test_one_document_with_first_elements(spark, sf001):
+    path, doc = min(profiled_docs(table_rows(sf001, "run_files")), key=lambda d: d[0])
+    got = {r["key_path"] for r in plans.structure_deep(spark, sf001, n_docs=1, arrays="first").collect()}
+    assert got and got <= {n[0] for n in walk(doc, 10)}
+
+
 def test_walk_repartitioned_is_unchanged(spark, sf001):
     docs = plans.profiled(spark, sf001)
-    a = sorted(tuple(r) for r in P.path_node_counts(P.walk(docs)).collect())
-    b = sorted(tuple(r) for r in P.path_node_counts(P.walk(docs.repartition(3))).collect())
+    a = sorted(tuple(r) for r in P.path_node_counts(P.node_signatures(docs)).collect())
+    b = sorted(tuple(r) for r in P.path_node_counts(P.node_signatures(docs.repartition(3))).collect())
     assert a == b
