@@ -122,6 +122,13 @@ def json_type(v, arr=None, obj=None) -> Column:
             .otherwise(scalar_type(v)))
 
 
+def types_of(values: Column) -> Column:
+    """Type names of an array's values; each scalar's schema is worked out once."""
+    schemas = F.transform(values, lambda v: F.when(as_array(v).isNotNull(), F.lit(TYPE_LIST))
+                          .when(as_object(v).isNotNull(), F.lit(TYPE_DICT)).otherwise(F.schema_of_variant(v)))
+    return F.transform(schemas, lambda s: F.when(s.isin(TYPE_LIST, TYPE_DICT), s).otherwise(_scalar_type(s)))
+
+
 def scalar_text(v, type_name) -> Column:
     """Text of a scalar: strings as is, True/False/None, integers in decimal,
     floats in Java's double notation (``110.0``, ``1.0E7``)."""

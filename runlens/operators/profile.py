@@ -187,18 +187,21 @@ def walk(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL, keep: Iterable[str
 # so rows are never grouped by document again.
 
 def _signature(level: int):
-    return lambda n: F.concat_ws(" ", F.lit(str(level)), J.json_type(n["value"]), n["key_path"])
+    return lambda key_path, type_name: F.concat_ws(" ", F.lit(str(level)), type_name, key_path)
 
 
 def node_signatures(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL,
-                    keep: Iterable[str] = ("path",)) -> DataFrame:
+                    keep: Iterable[str] = ("path",), with_level: bool = True) -> DataFrame:
     """One row per document: kept columns and ``signatures``, a text for each node.
 
-    The text is level, type and key path with spaces between; only the key path,
-    which comes last, can hold spaces itself.  See :func:`signature_columns`.
+    The text is level (0 without ``with_level``), type and key path with spaces
+    between; only the key path, which comes last, can hold spaces itself.  See
+    :func:`signature_columns`.
     """
     keep = list(dict.fromkeys(keep))
-    texts = [F.transform(f"_l{k}", _signature(k)) for k in range(1, max_level + 1)]
+    texts = [F.zip_with(F.transform(f"_l{k}", lambda n: n["key_path"]),
+                        J.types_of(F.transform(f"_l{k}", lambda n: n["value"])), _signature(k if with_level else 0))
+             for k in range(1, max_level + 1)]
     return _with_levels(docs, max_level, keep).select(*keep, F.concat(*texts).alias("signatures"))
 
 
@@ -236,11 +239,11 @@ def path_node_counts(signatures: DataFrame) -> DataFrame:
 
 
 def path_type_conflicts(signatures: DataFrame) -> DataFrame:
-    """Key paths with values of two or more types: counts and the first document of each type."""
-    without_level = signatures.select("path", F.transform(
-        "signatures", lambda s: F.regexp_replace(s, "^[0-9]+", "0"))
-        .alias("signatures"))
-    per_type = (_counted(without_level, "signatures", ("path",)).groupBy("signature")
+    """Key paths with values of two or more types: counts and the first document of each type.
+
+    Takes signatures made without levels.
+    """
+    per_type = (_counted(signatures, "signatures", ("path",)).groupBy("signature")
                 .agg(F.sum("nodes").alias("nodes"), F.sum("documents").alias("documents"),
                      F.min("path").alias("example_path"))
                 .select(*signature_columns(), "nodes", "documents", "example_path"))

@@ -88,28 +88,27 @@ def duplicate_run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """The full extraction: summary CSV, quarantine table and report figures.
+    """The full extraction from the file table; see :func:`write_summary`."""
+    return write_summary(tables.run_files(spark, tables_dir), out_dir)
 
-    The classified candidates are written once to ``<out_dir>/classified`` so
-    that the summary, the quarantine and the report all read the same parsed
-    result instead of parsing every file again.
+
+def history_folder_job(spark: SparkSession, saves_root: str, out_dir: str) -> dict:
+    """The full extraction from real history folders below ``saves_root``; see :func:`write_summary`."""
+    return write_summary(rf.history_folder_files(spark, saves_root), out_dir)
+
+
+def write_summary(files: DataFrame, out_dir: str) -> dict:
+    """Write ``summary_csv``, ``quarantine`` and ``deaths_by_cause`` below ``out_dir``; return the totals.
+
+    Every file is parsed once: the narrow summary rows with their failure
+    reasons are written to ``candidates`` first, and all outputs read those.
     """
-    classified_path = f"{out_dir.rstrip('/')}/classified"
-    classified = rf.classify(rf.candidates(tables.run_files(spark, tables_dir)))
-    write_table(classified.select("path", "file", "reason",
-                                  F.to_json("doc").alias("doc_json")), classified_path)
-    stored = spark.read.parquet(classified_path)
-    accepted = (stored.where(F.col("reason").isNull())
-                .select("path", "file", F.parse_json("doc_json").alias("doc")))
-    summary = ops.summarize(accepted)
-    write_csv(summary, f"{out_dir.rstrip('/')}/summary_csv")
-    write_table(stored.where(F.col("reason").isNotNull()).select("path", "file", "reason"),
-                f"{out_dir.rstrip('/')}/quarantine")
-    counts = ops.ingest_counts(stored).first()
-    return {
-        "total": counts["total"],
-        "processed": counts["processed"],
-        "failed": counts["failed"],
-        "deaths_by_cause": [(r["killed_by"], r["count"]) for r in ops.deaths_by_cause(summary).collect()],
-        "avg_acts_completed": ops.avg_acts_completed(summary).first()[0],
-    }
+    out = out_dir.rstrip("/")
+    classified = rf.classify(rf.candidates(files))
+    write_table(ops.summarize(classified, keep=("reason",)), f"{out}/candidates")
+    stored = files.sparkSession.read.parquet(f"{out}/candidates")
+    summary = stored.where(F.col("reason").isNull()).drop("reason")
+    write_csv(summary, f"{out}/summary_csv")
+    write_table(stored.where(F.col("reason").isNotNull()).select("path", "file", "reason"), f"{out}/quarantine")
+    write_csv(ops.deaths_by_cause(summary), f"{out}/deaths_by_cause")
+    return ops.ingest_counts(stored).first().asDict() | ops.avg_acts_completed(summary).first().asDict()

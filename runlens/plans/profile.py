@@ -94,7 +94,7 @@ def path_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def path_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.path_type_conflicts(P.node_signatures(profiled(spark, tables_dir)))
+    return P.path_type_conflicts(P.node_signatures(profiled(spark, tables_dir), with_level=False))
 
 
 def path_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ reads it:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions import json as J
@@ -36,6 +36,26 @@ HISTORY_FILE_PATTERN = r"^saves/[^/]+/[^/]+/history/([^/]+)\z"
 FILE_COLUMNS = ("path", "account_id", "profile", "file")
 
 
+def history_file_columns(binary_files: DataFrame) -> DataFrame:
+    """The columns of the save-folder file table, from rows of Spark's ``binaryFile`` source."""
+    below_saves = F.regexp_extract("path", r"(saves/[^/]+/[^/]+/history/[^/]+)\z", 1)
+    parts = F.split(below_saves, "/")
+    return binary_files.select(
+        below_saves.alias("path"), parts[1].try_cast("bigint").alias("account_id"), parts[2].alias("profile"),
+        parts[4].alias("file"), F.col("length").alias("size"), F.col("modificationTime").alias("modified_at"),
+        "content")
+
+
+def history_folder_files(spark: SparkSession, saves_root: str) -> DataFrame:
+    """The ``*.run`` files in ``<saves_root>/<account>/<profile>/history/``, as the file table has them.
+
+    ``saves_root`` is a folder named ``saves``.  Spark's file sources pass over
+    names that start with ``.`` or ``_``; such files are not listed.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.run")
+    return history_file_columns(found.load(f"{saves_root.rstrip('/')}/*/*/history"))
+
+
 def decode_utf8(content) -> Column:
     """Bytes as UTF-8 text, or NULL when they are not valid UTF-8.
 
