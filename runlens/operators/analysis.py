@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.time import epoch_to_date, epoch_to_timestamp, utc_month_start
+from runlens.functions.time import epoch_to_date, epoch_to_ntz, epoch_to_timestamp, utc_month_start
 from runlens.operators.sequence import Running, running_aggregates
 from runlens.session import checkpoint_root
 
@@ -63,6 +63,38 @@ def win_rate_intervals(runs: DataFrame, z: float = WILSON_Z) -> DataFrame:
                        (centre - half).alias("lower"), (centre + half).alias("upper"))
 
 
+def play_times(runs: DataFrame, time_zone: str) -> DataFrame:
+    """Runs and wins by weekday (1 is Monday) and hour of the wall clock in ``time_zone``.
+
+    Computed on zone-free timestamps, so the session's own time zone plays no part.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), epoch_to_ntz("run_id"))
+    times = runs.select("account_id", "win", local.alias("_local"))
+    return (times.groupBy((F.weekday("_local") + 1).alias("weekday"), F.hour("_local").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count_distinct("account_id").alias("accounts"),
+                 F.count_if(is_win()).alias("wins"))
+            .withColumn("win_rate", _rate(F.col("wins"), F.col("runs"))))
+
+
+def win_drivers(runs: DataFrame) -> DataFrame:
+    """Wins by how often a run made each choice, against the wins of comparable runs.
+
+    Input: one row per run with character, ascension, n_players, win and
+    ``amounts``, a map from choice to a whole number.  Runs compare when they
+    agree in the first three.  The expectation is worked out on the aggregated
+    rows, whose number does not depend on how many runs there are.
+    """
+    alike = ("character", "ascension", "n_players")
+    cells = (runs.select(*alike, "win", F.explode("amounts").alias("choice", "amount"))
+             .groupBy("choice", "amount", *alike)
+             .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_win()).alias("wins")))
+    comparable = Window.partitionBy("choice", *alike)
+    expected = F.col("runs") * F.sum("wins").over(comparable) / F.sum("runs").over(comparable)
+    return (cells.withColumn("_expected", expected).groupBy("choice", "amount")
+            .agg(F.sum("runs").alias("runs"), F.sum("wins").alias("wins"), F.sum("_expected").alias("expected_wins"))
+            .withColumn("ratio", _rate(F.col("wins"), F.col("expected_wins"))))
+
+
 def run_end_distribution(runs: DataFrame) -> DataFrame:
     outcome = (F.when(F.col("win") == F.lit(True), F.lit("win"))
                .when(F.col("was_abandoned") == F.lit(True), F.lit("abandoned"))
@@ -302,27 +334,44 @@ def co_op_partners(runs_with_ids: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- cards
 
-def card_decision_impact(choices: DataFrame) -> DataFrame:
-    """Input: card choices with path and win carried.  A run counts once per
-    card: as picked if any of its offers of the card was picked."""
-    offers = choices.where(F.col("card_id").isNotNull())
-    per_run = (offers.groupBy("path", "card_id")
-               .agg(F.count(F.lit(1)).alias("_offers"),
-                    F.count_if(F.col("was_picked") == F.lit(True)).alias("_picks"),
-                    F.first("win").alias("win")))
-    per_run = per_run.withColumn("_picked", F.col("_picks") > 0)
-    agg = per_run.groupBy("card_id").agg(
-        F.sum("_offers").alias("offers"), F.sum("_picks").alias("picks"),
-        F.count_if(F.col("_picked")).alias("runs_picked"),
-        F.count_if(~F.col("_picked")).alias("runs_skipped"),
-        F.count_if(F.col("_picked") & is_win()).alias("_wins_picked"),
-        F.count_if(~F.col("_picked") & is_win()).alias("_wins_skipped"))
+def _tally(key: str, counters: Sequence[str], value: Column, **given: Column) -> Column:
+    """One row for an aggregation by ``key``: the given counters, 0 for the others."""
+    return F.struct(value.alias(key), *[given.get(name, F.lit(0)).alias(name) for name in counters])
+
+
+def _picked(offers: str = "offers") -> Column:
+    """The distinct cards that a run picked at least once."""
+    taken = F.filter(offers, lambda o: o["card_id"].isNotNull() & F.coalesce(o["was_picked"], F.lit(False)))
+    return F.array_distinct(F.transform(taken, lambda o: o["card_id"]))
+
+
+def card_decision_impact(runs: DataFrame) -> DataFrame:
+    """Input: one row per run with win and ``offers``, an array of (card_id, was_picked).
+
+    A run counts once per card: as picked if any of its offers of the card was
+    picked.  That is settled inside the run's row, so only tallies by card are
+    shuffled.
+    """
+    counters = ("offers", "picks", "runs_picked", "runs_skipped")
+    one = F.lit(1)
+    known = runs.select("win", F.filter("offers", lambda o: o["card_id"].isNotNull()).alias("offers"))
+    known = known.select("win", "offers", _picked().alias("_picked"))
+    known = known.withColumn("_skipped", F.array_except(F.transform("offers", lambda o: o["card_id"]), "_picked"))
+    rows = known.select("win", F.inline(F.concat(
+        F.transform("offers", lambda o: _tally(
+            "card_id", counters, o["card_id"], offers=one,
+            picks=F.coalesce(o["was_picked"], F.lit(False)).cast("int"))),
+        F.transform("_picked", lambda c: _tally("card_id", counters, c, runs_picked=one)),
+        F.transform("_skipped", lambda c: _tally("card_id", counters, c, runs_skipped=one)))))
+    agg = rows.groupBy("card_id").agg(
+        *[F.sum(name).alias(name) for name in counters],
+        F.sum(F.when(is_win(), F.col("runs_picked"))).alias("_wins_picked"),
+        F.sum(F.when(is_win(), F.col("runs_skipped"))).alias("_wins_skipped"))
+    won = {outcome: F.coalesce(f"_wins_{outcome}", F.lit(0)) for outcome in ("picked", "skipped")}
     return agg.select("card_id", "offers", "picks", _rate(F.col("picks"), F.col("offers")).alias("pick_rate"),
                       "runs_picked", "runs_skipped",
-                      F.when(F.col("runs_picked") > 0, _rate(F.col("_wins_picked"), F.col("runs_picked")))
-                      .alias("win_rate_picked"),
-                      F.when(F.col("runs_skipped") > 0, _rate(F.col("_wins_skipped"), F.col("runs_skipped")))
-                      .alias("win_rate_skipped"))
+                      _rate(won["picked"], F.col("runs_picked")).alias("win_rate_picked"),
+                      _rate(won["skipped"], F.col("runs_skipped")).alias("win_rate_skipped"))
 
 
 def card_pick_position_bias(choices: DataFrame) -> DataFrame:
@@ -356,12 +405,10 @@ def card_skip_rate_by_act(offer_sets: DataFrame) -> DataFrame:
             .withColumn("skip_rate", _rate(F.col("skipped"), F.col("offer_sets"))))
 
 
-def top_cards_by_win_rate(choices: DataFrame, min_runs: int = 30, top: int = 10) -> DataFrame:
-    """Input: card choices with path, win and the run's ``character`` carried."""
-    per_run = (choices.where(F.col("card_id").isNotNull() & (F.col("was_picked") == F.lit(True)))
-               .groupBy("path", "card_id")
-               .agg(F.first("character").alias("character"), F.first("win").alias("win")))
-    agg = (per_run.groupBy("character", "card_id")
+def top_cards_by_win_rate(runs: DataFrame, min_runs: int = 30, top: int = 10) -> DataFrame:
+    """Input: one row per run with character, win and ``offers``, an array of (card_id, was_picked)."""
+    agg = (runs.select("character", "win", F.explode(_picked()).alias("card_id"))
+           .groupBy("character", "card_id")
            .agg(F.count(F.lit(1)).alias("runs_picked"), F.count_if(is_win()).alias("wins"))
            .where(F.col("runs_picked") >= min_runs)
            .withColumn("win_rate", _rate(F.col("wins"), F.col("runs_picked"))))
@@ -382,18 +429,20 @@ def deck_size_by_outcome(player_decks: DataFrame) -> DataFrame:
                  F.max("deck_size").cast("long").alias("max_size")))
 
 
-def relic_win_rate(holdings: DataFrame) -> DataFrame:
-    """Input: relic rows with path and win carried."""
-    per_run = (holdings.where(F.col("relic_id").isNotNull())
-               .groupBy("path", "relic_id")
-               .agg(F.first("win").alias("win"),
-                    F.sum("floor_added_to_deck").alias("_fsum"),
-                    F.count("floor_added_to_deck").alias("_fn")))
-    agg = per_run.groupBy("relic_id").agg(
-        F.count(F.lit(1)).alias("runs"), F.count_if(is_win()).alias("wins"),
-        F.sum("_fsum").alias("_fsum"), F.sum("_fn").alias("_fn"))
+def relic_win_rate(runs: DataFrame) -> DataFrame:
+    """Input: one row per run with win and ``relics``, an array of (relic_id, floor_added_to_deck)."""
+    held = runs.select("win", F.filter("relics", lambda r: r["relic_id"].isNotNull()).alias("_held"))
+    rows = held.select("win", F.inline(F.concat(
+        F.transform("_held", lambda r: F.struct(r["relic_id"].alias("relic_id"), F.lit(0).alias("_run"),
+                                                r["floor_added_to_deck"].alias("_floor"))),
+        F.transform(F.array_distinct(F.transform("_held", lambda r: r["relic_id"])),
+                    lambda relic: F.struct(relic.alias("relic_id"), F.lit(1).alias("_run"),
+                                           F.lit(None).cast("bigint").alias("_floor"))))))
+    agg = rows.groupBy("relic_id").agg(
+        F.sum("_run").alias("runs"), F.count_if(is_win() & (F.col("_run") == 1)).alias("wins"),
+        F.avg(F.col("_floor").cast("double")).alias("avg_floor_added"))
     return agg.select("relic_id", "runs", "wins", _rate(F.col("wins"), F.col("runs")).alias("win_rate"),
-                      F.when(F.col("_fn") > 0, _rate(F.col("_fsum"), F.col("_fn"))).alias("avg_floor_added"))
+                      "avg_floor_added")
 
 
 # --------------------------------------------------------------- encounters
@@ -402,20 +451,52 @@ def combat_fights(rooms: DataFrame) -> DataFrame:
     return rooms.where(F.col("room_type").isin(*COMBAT_ROOMS) & F.col("model_id").isNotNull())
 
 
-def encounter_lethality(tagged: DataFrame) -> DataFrame:
-    """Input: path, model_id, fight (1 for a combat room) and kill (1 for the
-    run's raw killer; NONE.NONE, meaning nothing killed the player, is no kill)."""
-    rows = tagged.where(F.col("model_id").isNotNull()
-                        & ~((F.col("kill") == 1) & (F.col("model_id") == F.lit("NONE.NONE"))))
-    per_run = (rows.groupBy("model_id", "path")
-               .agg(F.sum("fight").alias("_n"), F.max("kill").alias("_k")))
-    agg = per_run.groupBy("model_id").agg(
-        F.sum("_n").cast("long").alias("fights"),
-        F.count_if(F.col("_n") > 0).alias("runs_fought"),
-        F.sum("_k").cast("long").alias("kills"))
-    return agg.select("model_id", "fights", "runs_fought", "kills",
-                      F.when(F.col("runs_fought") > 0, _rate(F.col("kills"), F.col("runs_fought")))
-                      .alias("kill_rate"))
+def encounter_lethality(runs: DataFrame) -> DataFrame:
+    """Input: one row per run with killed_by_encounter and ``rooms``, an array of (room_type, model_id)."""
+    counters = ("fights", "runs_fought", "kills")
+    one = F.lit(1)
+    fought = F.transform(F.filter("rooms", lambda r: r["room_type"].isin(*COMBAT_ROOMS) & r["model_id"].isNotNull()),
+                         lambda r: r["model_id"])
+    rows = runs.select("killed_by_encounter", fought.alias("_fought")).select(F.inline(F.concat(
+        F.transform("_fought", lambda m: _tally("model_id", counters, m, fights=one)),
+        F.transform(F.array_distinct("_fought"), lambda m: _tally("model_id", counters, m, runs_fought=one)),
+        F.array(_tally("model_id", counters, F.col("killed_by_encounter"), kills=one)))))
+    agg = (rows.where(F.col("model_id").isNotNull()).groupBy("model_id")
+           .agg(*[F.sum(name).alias(name) for name in counters]))
+    return agg.select("model_id", *counters, _rate(F.col("kills"), F.col("runs_fought")).alias("kill_rate"))
+
+
+EVENT_MEASURES = {"avg_damage": "damage_taken", "avg_healed": "hp_healed", "avg_gold_gained": "gold_gained",
+                  "avg_gold_lost": "gold_lost", "avg_max_hp_gained": "max_hp_gained",
+                  "avg_max_hp_lost": "max_hp_lost"}
+
+
+def event_effects(runs: DataFrame) -> DataFrame:
+    """What each event room costs or gives players, and how often it ends the run.
+
+    Input: one row per run with killed_by_event and ``event_floors``, an array
+    of (events, states): the ids of a floor's event rooms, and what EVENT_MEASURES
+    reads of every player there.  Measures a document lacks are left out of the
+    means.
+    """
+    counters = ("visits", "runs", "kills")
+    one, unmeasured = F.lit(1), {m: F.lit(None).cast("bigint") for m in EVENT_MEASURES.values()}
+
+    def row(event: Column, **given: Column) -> Column:
+        return _tally("model_id", (*counters, *unmeasured), event, **(unmeasured | given))
+
+    visited = F.flatten(F.transform("event_floors", lambda f: f["events"]))
+    effects = F.flatten(F.transform("event_floors", lambda f: F.flatten(F.transform(
+        f["events"], lambda e: F.transform(f["states"], lambda s: row(e, **{m: s[m] for m in unmeasured}))))))
+    rows = runs.select("killed_by_event", visited.alias("_visited"), effects.alias("_effects")).select(
+        F.inline(F.concat(
+            "_effects",
+            F.transform("_visited", lambda e: row(e, visits=one)),
+            F.transform(F.array_distinct("_visited"), lambda e: row(e, runs=one)),
+            F.array(row(F.col("killed_by_event"), kills=one)))))
+    return (rows.where(F.col("model_id").isNotNull()).groupBy("model_id")
+            .agg(*[F.sum(name).alias(name) for name in counters],
+                 *[F.avg(F.col(m).cast("double")).alias(name) for name, m in EVENT_MEASURES.items()]))
 
 
 def encounter_difficulty(fights: DataFrame) -> DataFrame:

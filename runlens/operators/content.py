@@ -51,15 +51,15 @@ def content_ids(doc: Column) -> Column:
 def unknown_content_ids(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids used in accepted runs that the catalogue lacks, with usage and first build.
 
-    Usage is aggregated per (id, run) and then per id before the catalogue
-    check, so the anti-join sees one row per distinct id.
+    A run's distinct ids are found inside its row, so only tallies by id are
+    shuffled, and the anti-join sees one row per distinct id.
     """
-    ids = docs.select("path", J.as_string(J.get("doc", "$.build_id")).alias("build_id"),
-                      F.explode(content_ids(F.col("doc"))).alias("content_id"))
-    per_run = ids.groupBy("content_id", "path").agg(F.count(F.lit(1)).alias("_n"),
-                                                    F.first("build_id").alias("build_id"))
-    per_id = per_run.groupBy("content_id").agg(F.sum("_n").alias("occurrences"),
-                                               F.count(F.lit(1)).alias("runs"),
-                                               F.min("build_id").alias("first_build"))
-    known = catalog.select("content_id")
-    return per_id.join(known, "content_id", "left_anti")
+    used = docs.select(J.as_string(J.get("doc", "$.build_id")).alias("build_id"),
+                       content_ids(F.col("doc")).alias("_ids"))
+    rows = used.select("build_id", F.inline(F.concat(
+        F.transform("_ids", lambda i: F.struct(i.alias("content_id"), F.lit(1).alias("_use"), F.lit(0).alias("_run"))),
+        F.transform(F.array_distinct("_ids"),
+                    lambda i: F.struct(i.alias("content_id"), F.lit(0).alias("_use"), F.lit(1).alias("_run"))))))
+    per_id = rows.groupBy("content_id").agg(F.sum("_use").alias("occurrences"), F.sum("_run").alias("runs"),
+                                            F.min("build_id").alias("first_build"))
+    return per_id.join(catalog.select("content_id"), "content_id", "left_anti")

@@ -52,6 +52,17 @@ def typed_fields(df: DataFrame, source: str, fields: Sequence[tuple[str, str, st
     return typed
 
 
+def elements(v) -> Column:
+    """The elements of a JSON array; none for any other value."""
+    return F.coalesce(J.as_array(v), empty_variant_array())
+
+
+def read_elements(values: Column, fields: Sequence[tuple[str, str, str]]) -> Column:
+    """An array of VARIANT values as structs of typed ``fields`` (see :func:`typed_fields`)."""
+    raw = F.transform(values, lambda v: F.struct(*[J.get(v, path).alias(name) for name, path, _ in fields]))
+    return F.transform(raw, lambda r: F.struct(*[_READERS[kind](r[name]).alias(name) for name, _, kind in fields]))
+
+
 def _keep(keep: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(keep))
 
@@ -152,6 +163,34 @@ def floors(docs: DataFrame, keep: Iterable[str] = ("path",), with_previous: bool
                            F.col("_f.node").alias("node"), *extra)
 
 
+# The same parts of a document as arrays, for reports that work something out per
+# run (say, which cards it ever picked) before its rows are mixed with others.
+
+def floor_nodes(doc: str = "doc") -> Column:
+    """Every floor of a run in order, as VARIANT values; element ``n`` is floor ``n + 1``."""
+    return F.flatten(F.transform(elements(J.get(doc, "$.map_point_history")), lambda act: elements(act)))
+
+
+def rooms_of(nodes: Column) -> Column:
+    """(room_type, model_id) of every room on the given floors."""
+    rooms = F.flatten(F.transform(nodes, lambda f: elements(J.get(f, "$.rooms"))))
+    return read_elements(rooms, (("room_type", "$.room_type", "string"), ("model_id", "$.model_id", "string")))
+
+
+def offers_of(nodes: Column) -> Column:
+    """(card_id, was_picked) of every card offered to any player on the given floors."""
+    states = F.flatten(F.transform(nodes, lambda f: elements(J.get(f, "$.player_stats"))))
+    offers = F.flatten(F.transform(states, lambda s: elements(J.get(s, "$.card_choices"))))
+    return read_elements(offers, (("card_id", "$.card.id", "string"), ("was_picked", "$.was_picked", "bool")))
+
+
+def relics_of(doc: str = "doc") -> Column:
+    """(relic_id, floor_added_to_deck) of every relic that any player held at the end."""
+    held = F.flatten(F.transform(elements(J.get(doc, "$.players")), lambda p: elements(J.get(p, "$.relics"))))
+    return read_elements(held, (("relic_id", "$.id", "string"),
+                                ("floor_added_to_deck", "$.floor_added_to_deck", "long")))
+
+
 FLOOR_STATE_COLUMNS = ("path", "act", "floor", "floor_in_act", "map_point_type", "player_id",
                        *MEASURES)
 

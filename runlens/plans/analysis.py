@@ -23,6 +23,9 @@ MIN_PAIR_DECKS = 30
 MIN_PICKED_RUNS = 30
 ITEMSET_MIN_SUPPORT = 0.2
 ITEMSET_MAX_SIZE = 3
+PLAYERS_TIME_ZONE = "America/New_York"
+# Rooms of act 1 that a player can steer towards or away from.
+CHOSEN_ROOMS = ("elite", "event", "rest_site", "shop", "treasure")
 
 
 def runs_with_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +77,31 @@ def character_popularity_by_month(spark: SparkSession, tables_dir: str) -> DataF
     return A.character_popularity_by_month(_runs(spark, tables_dir, "run_id", "character", "win"))
 
 
+def play_times_local(spark: SparkSession, tables_dir: str, time_zone: str = PLAYERS_TIME_ZONE) -> DataFrame:
+    """When people play and win, by weekday and hour of their local time."""
+    return A.play_times(_runs(spark, tables_dir, "account_id", "run_id", "win"), time_zone)
+
+
+def win_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which choices in act 1 go with winning, among runs that got past it.
+
+    Choices are visits to each kind of room that a path can lead to, and cards
+    picked by the first player.
+    """
+    survivors = runs_with_docs(spark, tables_dir).where(F.col("acts_reached") >= 2)
+    first_act = M.elements(J.get("doc", "$.map_point_history[0]"))
+    first_player = F.flatten(F.transform(
+        first_act, lambda f: M.elements(J.get(f, "$.player_stats[0].card_choices"))))
+    st = survivors.select(
+        "character", "ascension", "n_players", "win",
+        F.transform(M.rooms_of(first_act), lambda r: r["room_type"]).alias("_rooms"),
+        F.size(F.filter(first_player, lambda c: F.coalesce(J.as_bool(J.get(c, "$.was_picked")), F.lit(False))))
+        .cast("bigint").alias("_picked"))
+    amounts = [part for kind in CHOSEN_ROOMS for part in
+               (F.lit(kind), F.size(F.filter("_rooms", lambda r: r == F.lit(kind))).cast("bigint"))]
+    return A.win_drivers(st.withColumn("amounts", F.create_map(*amounts, F.lit("cards_picked"), F.col("_picked"))))
+
+
 def modifier_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = runs_with_docs(spark, tables_dir)
     mods = runs.select("path", "win", F.array_distinct(
@@ -134,7 +162,7 @@ def co_op_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- cards
 
 def card_decision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.card_decision_impact(M.card_choices(runs_with_docs(spark, tables_dir), keep=("path", "win")))
+    return A.card_decision_impact(_runs(spark, tables_dir, "win", M.offers_of(M.floor_nodes()).alias("offers")))
 
 
 def card_pick_position_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +196,8 @@ def card_skip_rate_by_act(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_cards_by_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    choices = M.card_choices(runs_with_docs(spark, tables_dir), keep=("path", "win", "character"))
-    return A.top_cards_by_win_rate(choices, MIN_PICKED_RUNS)
+    runs = _runs(spark, tables_dir, "character", "win", M.offers_of(M.floor_nodes()).alias("offers"))
+    return A.top_cards_by_win_rate(runs, MIN_PICKED_RUNS)
 
 
 def deck_size_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +247,7 @@ def relic_pick_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relic_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.relic_win_rate(M.relics(runs_with_docs(spark, tables_dir), keep=("path", "win")))
+    return A.relic_win_rate(_runs(spark, tables_dir, "win", M.relics_of().alias("relics")))
 
 
 def unknown_content_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,31 +261,25 @@ _FLOOR_DAMAGE = (("damage_taken", "$.player_stats[0].damage_taken", "long"),)
 
 
 def encounter_lethality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fights, runs fought and kills per encounter, from one pass over the runs.
+    """Fights, runs fought and kills per encounter."""
+    return A.encounter_lethality(_runs(spark, tables_dir, "killed_by_encounter",
+                                       M.rooms_of(M.floor_nodes()).alias("rooms")))
 
-    Each run yields one row per combat room and one row for its killer, in a
-    single generator, so the documents are read once for both counts.
-    """
-    runs = runs_with_docs(spark, tables_dir)
-    empty = M.empty_variant_array()
-    rooms = F.flatten(F.transform(
-        F.coalesce(J.as_array(J.get("doc", "$.map_point_history")), empty),
-        lambda act: F.flatten(F.transform(
-            F.coalesce(J.as_array(act), empty),
-            lambda node: F.coalesce(J.as_array(J.get(node, "$.rooms")), empty)))))
-    staged = runs.select("path", "killed_by_encounter_raw", rooms.alias("_rooms"))
-    fights = F.transform(
-        F.filter(F.transform("_rooms", lambda r: F.struct(
-            J.as_string(J.get(r, "$.room_type")).alias("room_type"),
-            J.as_string(J.get(r, "$.model_id")).alias("model_id"))),
-            lambda r: r["room_type"].isin(*A.COMBAT_ROOMS) & r["model_id"].isNotNull()),
-        lambda r: F.struct(r["model_id"].alias("model_id"), F.lit(1).alias("fight"),
-                           F.lit(0).alias("kill")))
-    killer = F.struct(F.col("killed_by_encounter_raw").alias("model_id"), F.lit(0).alias("fight"),
-                      F.lit(1).alias("kill"))
-    tagged = (staged.select("path", F.explode(F.concat(fights, F.array(killer))).alias("_t"))
-              .select("path", "_t.*"))
-    return A.encounter_lethality(tagged)
+
+def event_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each event room costs or gives players, and how often it ends the run."""
+    measures = tuple((m, f"$.{m}", "long") for m in A.EVENT_MEASURES.values())
+
+    def visited(node):
+        events = F.filter(M.rooms_of(F.array(node)), lambda r: (r["room_type"] == "event") & r["model_id"].isNotNull())
+        return F.struct(F.transform(events, lambda r: r["model_id"]).alias("events"), node.alias("node"))
+
+    floors = F.filter(F.transform(M.floor_nodes(), visited), lambda f: F.size(f["events"]) > 0)
+    runs = _runs(spark, tables_dir, "killed_by_event", floors.alias("_floors"))
+    return A.event_effects(runs.select("killed_by_event", F.transform("_floors", lambda f: F.struct(
+        f["events"].alias("events"),
+        M.read_elements(M.elements(J.get(f["node"], "$.player_stats")), measures).alias("states")))
+        .alias("event_floors")))
 
 
 def encounter_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
