@@ -100,7 +100,7 @@ def store_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make the runlens package importable in executors' Python workers.
 
-    Only jobs with Python functions in tasks (the stateful upload stream)
+    Only jobs with Python functions in tasks (the text operators)
     need this.  The package's modules are zipped once per session on the
     driver and registered with ``addPyFile``, as ``--py-files`` would.
     """
