@@ -1,10 +1,11 @@
-"""Delete lines that repeat an earlier run of lines.
-
-Winnowing picks fingerprints among a document's line hashes: of every window of
-neighbouring lines, the one with the smallest hash.  Two equal runs as long as
-a window have the same fingerprint at the same place, so only fingerprints that
-occur more than once need a closer look.  Their matches are extended to both
-sides; where the extended run was seen earlier, its lines are deleted.
+"""Delete lines that repeat earlier lines.
+
+A line of three or more words is compared by itself, and is its own fingerprint.
+Shorter lines say little alone and are compared with their neighbours: winnowing
+picks the smallest line hash of every window that holds one.  Two equal windows
+have the same fingerprint at the same place, so only fingerprints that occur more
+than once need a closer look.  Their matches are extended to both sides; where
+the extended run was seen earlier, its lines are deleted.
 """
 
 from __future__ import annotations
@@ -15,41 +16,48 @@ from pyspark.sql import functions as F
 from runlens.session import scratch_path, store_table
 
 WINDOW_LINES = 2
-LONG_LINE_WORDS = 50  # a line of so many words is a run by itself
+#: A line that is a run by itself: three words with a letter or digit, one very long word such as a
+#: link, or six characters of a script without spaces between words.
+FULL_LINE = (r"[\p{L}\p{N}]\S*\s[^\p{L}\p{N}]*[\p{L}\p{N}]\S*\s[^\p{L}\p{N}]*[\p{L}\p{N}]"
+             r"|[\p{L}\p{N}]\S{19}"
+             r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}")
 
 
 def _line_sequence(text: Column) -> Column:
-    """The lines that are not blank: place in the text, hash, length, and whether it is long."""
+    """The lines that are not blank: place in the text, hash, length, and whether it is a run by itself."""
     lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
         at.alias("at"), F.trim(F.regexp_replace(line, r"^\s+|\s+$", "")).alias("line")))
     return F.transform(F.filter(lines, lambda x: x.line != ""), lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"), F.length(x["line"]).cast("long").alias("size"),
-        (F.regexp_count(x["line"], F.lit(r"\S+")) >= LONG_LINE_WORDS).alias("long")))
+        x["line"].rlike(FULL_LINE).alias("full")))
 
 
 def _fingerprint_places(lines: Column, window: int) -> Column:
-    """Indexes of the smallest hash in each window, and of long lines."""
+    """Indexes of full lines, and of the smallest hash in each window with a line that is not full."""
     starts = F.when(F.size(lines) >= window, F.sequence(F.lit(0), F.size(lines) - window)).otherwise(
         F.array().cast("array<int>"))
+    starts = F.filter(starts, lambda start: F.exists(F.slice(lines, start + 1, window), lambda x: ~x["full"]))
     smallest = F.transform(starts, lambda start: F.array_min(F.transform(
         F.slice(lines, start + 1, window), lambda x, i: F.struct(x["hash"], (start + i).alias("place"))))["place"])
-    long = F.filter(F.transform(lines, lambda x, i: F.when(x["long"], i)), lambda i: i.isNotNull())
-    return F.array_union(smallest, long)
+    full = F.filter(F.transform(lines, lambda x, i: F.when(x["full"], i)), lambda i: i.isNotNull())
+    return F.array_union(smallest, full)
 
 
 def _runs(window: int) -> Column:
-    """The shortest runs around a fingerprint: every window that holds it, and itself if it is long.
+    """The shortest runs around a fingerprint: itself if it is a full line, and every window with a line that is not.
 
     ``near`` holds the lines around it and ``middle`` its index among them.  A run
-    is named by its lines' hashes, or a long line by its hash and length.
+    is named by its lines' hashes, or a full line by its hash and length.
     """
     near, middle = F.col("near"), F.col("middle")
-    windows = [F.when((middle >= back) & (middle - back + window <= F.size(near)), F.struct(
-        F.transform(F.slice(near, F.greatest(middle - back + 1, F.lit(1)), window), lambda x: x["hash"]).alias("name"),
-        F.transform(F.slice(near, F.greatest(middle - back + 1, F.lit(1)), window), lambda x: x["at"]).alias("lines")))
-        for back in range(window)]
+    windows = []
+    for back in range(window):
+        held = F.slice(near, F.greatest(middle - back + 1, F.lit(1)), window)
+        fits = (middle >= back) & (middle - back + window <= F.size(near)) & F.exists(held, lambda x: ~x["full"])
+        windows.append(F.when(fits, F.struct(F.transform(held, lambda x: x["hash"]).alias("name"),
+                                             F.transform(held, lambda x: x["at"]).alias("lines"))))
     own = F.element_at(near, middle + 1)
-    alone = F.when(own["long"], F.struct(F.array(own["hash"], own["size"], F.lit(-1)).alias("name"),
+    alone = F.when(own["full"], F.struct(F.array(own["hash"], own["size"], F.lit(-1)).alias("name"),
                                          F.array(own["at"]).alias("lines")))
     return F.array_compact(F.array(*windows, alone))
 
@@ -89,8 +97,9 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
                         window: int = WINDOW_LINES) -> DataFrame:
     """Delete every run of lines that also occurs earlier, and keep its first occurrence.
 
-    A run is ``window`` or more neighbouring lines, or one line of 50 or more
-    words.  Earlier means in a document with a smaller id, or further up in the same
+    A run is one line of three or more words, or ``window`` or more neighbouring
+    lines of any length, so a line of one or two words, such as a heading or a
+    closing bracket, stays unless a neighbour repeats with it.  Earlier means in a document with a smaller id, or further up in the same
     document.  Blank lines are skipped in comparisons and stay, and so does white
     space at the ends of lines.  All rows are returned, with their columns; a text
     can become empty.  Null texts stay null.  Rows without an id are neither changed
