@@ -1,15 +1,19 @@
 """Licence notices in texts, by similarity to templates.
 
-Texts and templates are normalised to lower-case words.  A passage, a run of
-whole sentences, is compared with a template by the Dice coefficient of their
-word bigrams, counted with repeats.  Passages much shorter or longer than a
-template cannot reach the threshold and are not compared with it.
+Texts and templates are normalised to lower-case words.  A passage, which can begin
+and end at any word, is compared with a template by the Dice coefficient of their
+word bigrams, counted with repeats.  A passage that reaches the threshold lacks few
+of a template's bigrams, so it holds one of the template's rarest ones; only the
+words around those are compared.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from runlens.session import ship_package
 
 #: Licence identifiers and the notices that works carry.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
@@ -41,15 +45,32 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+
+TEMPLATES = NOTICES
 MIN_SIMILARITY = 0.8
 MATCH_TYPE = "array<struct<licence: string, similarity: double, passage: string>>"
 
+#: Words that tell licences apart.  A notice has the same ones as its template, whatever its similarity.
+TELLING = frozenset("apache mit isc bsd gnu gpl lgpl agpl gfdl affero lesser library general documentation mozilla mpl eclipse "
+                    "epl eupl european boost bsl cddl artistic sil ofl unlicense zlib cc cc0 zero creative attribution by nc nd "
+                    "sa noncommercial noderivatives noderivs sharealike clause simplified new".split())
+FULL_TEXT_WORDS = 150  # longer templates are told apart by their similarity alone
+
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?:](?=\s)|(?=\n)|\Z)")
+_NUMBER = re.compile(r".*\d$")
+
+
+def _words(text: str) -> list[str]:
+    return [word.replace("licence", "license") for word in _WORD.findall(text.lower())]
 
 
-def _bigrams(words: list[str]) -> list[tuple[str, str]]:
-    return list(zip(words, words[1:]))
+@dataclass
+class Template:
+    name: str
+    words: frozenset[str]
+    grams: Counter
+    size: int
+    needed: frozenset[str]  # words that a notice must have
 
 
 class LicenceTemplates:
@@ -57,56 +78,89 @@ class LicenceTemplates:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], min_similarity: float):
         self.least = min_similarity
-        self.templates = [(name, Counter(_bigrams(_WORD.findall(text.lower())))) for name, text in templates]
-        self.templates = [(name, grams, grams.total()) for name, grams in self.templates if grams]
-        self.known = {gram for _, grams, _ in self.templates for gram in grams}
-        self.longest = max((size for *_, size in self.templates), default=0) * (2 - min_similarity) / min_similarity
-
-    def best(self, words: list[str], shared: int) -> tuple[float, str]:
-        """The most similar template; ``shared`` is the most bigrams that any can share."""
-        grams, found = None, (0.0, "")
-        size = len(words) - 1
-        for name, template, length in self.templates:
-            # The smaller of both sizes, and what is known to be shared, bound the coefficient.
-            if 2 * min(size, length, shared) < self.least * (size + length):
-                continue
-            grams = grams or Counter(_bigrams(words))
-            similarity = 2 * (grams & template).total() / (size + length)
-            if similarity >= self.least:
-                found = max(found, (similarity, name))
-        return found
+        self.templates: list[Template] = []
+        for name, words in dict.fromkeys((name, tuple(_words(text))) for name, text in templates):
+            grams = Counter(zip(words, words[1:]))
+            short = len(words) <= FULL_TEXT_WORDS
+            needed = frozenset(w for w in words if short and (w in TELLING or w == "under" or _NUMBER.match(w)))
+            if grams:
+                self.templates.append(Template(name, frozenset(words), grams, grams.total(), needed))
+        spread = Counter(gram for t in self.templates for gram in t.grams)
+        common = Counter(word for t in self.templates if t.size > FULL_TEXT_WORDS for gram in t.grams.elements() for word in gram)
+        self.seeds: dict[tuple[str, str], list[int]] = {}
+        for number, t in enumerate(self.templates):
+            # A similar passage lacks at most so many of the bigrams: one more cannot all be missing.
+            missing = t.size - math.ceil(t.size * min_similarity / (2 - min_similarity) - 1e-9)
+            for gram in sorted(t.grams, key=lambda g: (min(common[g[0]], common[g[1]]), spread[g], g)):
+                self.seeds.setdefault(gram, []).append(number)
+                missing -= t.grams[gram]
+                if missing < 0:
+                    break
 
-    def scan(self, text: str | None) -> list[dict]:
-        """Notices from left to right; none shares a sentence with another."""
-        sentences = [(m.start(), m.end(), _WORD.findall(m.group().lower())) for m in _SENTENCE.finditer(text or "")]
-        hits = [0 if self.known.isdisjoint(zip(w, w[1:])) else sum(g in self.known for g in zip(w, w[1:]))
-                for _, _, w in sentences]
-        found, at = [], 0
-        while at < len(sentences):
-            best, last = (0.0, ""), at
-            words: list[str] = []
-            shared = -1  # one more bigram where two sentences meet
-            for end in range(at, len(sentences)) if hits[at] else ():
-                words += sentences[end][2]
-                shared += hits[end] + 1
-                if len(words) - 1 > self.longest:
+    def passages(self, template: Template, words: list[str], first: int, last: int) -> Iterator[tuple[float, float, int, int]]:
+        """Runs of words like the template: gain, similarity, and the first and last bigram.
+
+        The gain is zero at the least similarity and grows with the bigrams shared.
+        """
+        reward, at = 2 / self.least, first
+        while at < last:
+            seen: Counter = Counter()
+            gain, start, best, end, shared, held = 0.0, at, 0.0, at, 0, 0
+            while at < last:
+                gram = (words[at], words[at + 1])
+                same = seen[gram] < template.grams.get(gram, 0)
+                if not same and not gain:
+                    at += 1
+                    start = at
+                    continue
+                seen[gram] += 1
+                shared += same
+                gain += reward * same - 1
+                if gain > best:
+                    best, end, held = gain, at, shared
+                at += 1
+                if gain <= 0 or gain < best - template.size:
                     break
-                match = self.best(words, shared)
-                if match > best:
-                    best, last = match, end
-            if best[1]:
-                found.append({"licence": best[1], "similarity": best[0],
-                              "passage": text[sentences[at][0]:sentences[last][1]].strip()})
-            at = last + 1
-        return found
+            if best >= template.size - 1e-9:
+                similarity = 2 * held / (end - start + 1 + template.size)
+                found = set(words[start:end + 2])
+                if template.needed <= found and (not template.needed or found & TELLING <= template.words):
+                    yield best - template.size, similarity, start, end
+            at = max(end + 1, start + 1) if best else at
+
+    def scan(self, text: str | None) -> list[dict]:
+        """Notices from left to right; where some overlap, the one with the most in common with its template."""
+        words = _words(text or "")
+        near: dict[int, list[int]] = {}
+        for at, gram in enumerate(zip(words, words[1:])):
+            if gram in self.seeds:
+                for number in self.seeds[gram]:
+                    near.setdefault(number, []).append(at)
+        found = []
+        for number, places in near.items():
+            template = self.templates[number]
+            reach = int(template.size * (2 - self.least) / self.least) + 1
+            first = last = 0
+            for place in [*places, None]:
+                if place is None or place - reach > last:
+                    found += [(*p[:2], template.name, *p[2:]) for p in self.passages(template, words, first, last)]
+                    first = max(0, (place or 0) - reach)
+                last = min(len(words) - 1, (place or 0) + reach)
+        taken: list[tuple] = []
+        for match in sorted(found, reverse=True):
+            if all(match[4] < other[3] or match[3] > other[4] for other in taken):
+                taken.append(match)
+        spans = [m.span() for m in _WORD.finditer(text.lower())] if taken else []
+        return [{"licence": name, "similarity": similarity, "passage": text[spans[start][0]:spans[end + 1][1]]}
+                for _, similarity, name, start, end in sorted(taken, key=lambda match: match[3])]
 
 
 def licence_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                     min_similarity: float = MIN_SIMILARITY) -> Column:
     """Licence notices in a text: an array of (licence, similarity, passage).
 
-    The array is empty for null and empty texts.  Of equally similar templates the
-    one whose name sorts last is reported.
+    The array is empty for null and empty texts.  Of equally similar templates of the
+    same length the one whose name sorts last is reported.
     """
     built: list[LicenceTemplates] = []
 

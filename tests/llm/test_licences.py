@@ -1,13 +1,14 @@
-"""Licence notices in made-up texts, and against comparing every run of sentences."""
+"""Licence notices in made-up texts, and against comparing every run of words."""
 
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from runlens.llm.licences import MIN_SIMILARITY, TEMPLATES, LicenceTemplates, licence_notices
+from runlens.llm.licences import MIN_SIMILARITY, NOTICES, TELLING, TEMPLATES, LicenceTemplates, licence_notices
 
 FILLER = "The quick fox of the house ran under the fence. It was a work of art! And so on\n"
+PLAIN = LicenceTemplates(NOTICES, MIN_SIMILARITY)
 
 
 def test_notices(spark):
@@ -27,13 +28,26 @@ def test_notices(spark):
 def test_bounds_lose_no_match():
     rng = random.Random(6)
     words = "licensed under the apache license version 2.0 mit released gnu of work".split()
-    templates = LicenceTemplates(TEMPLATES, MIN_SIMILARITY)
-    for _ in range(3000):
+    hits = 0
+    for _ in range(1500):
         sample = [rng.choice(words) for _ in range(rng.randrange(2, 12))]
-        if rng.random() < 0.5:
-            sample = "licensed under the apache license version 2.0".split()
-            sample[rng.randrange(7)] = rng.choice(words)
-        grams = Counter(zip(sample, sample[1:]))
-        best = max(2 * (grams & t).total() / (grams.total() + size) for _, t, size in templates.templates)
-        shared = sum(g in templates.known for g in zip(sample, sample[1:]))
-        assert templates.best(sample, shared)[0] == (best if best >= MIN_SIMILARITY else 0.0)
+        if rng.random() < 0.7:
+            notice = "licensed under the apache license version 2.0".split()
+            notice[rng.randrange(7)] = rng.choice(words)
+            sample = ["fox"] * rng.randrange(3) + notice + ["hen"] * rng.randrange(3)
+        best = 0.0
+        for start in range(len(sample)):
+            for end in range(start + 2, len(sample) + 1):
+                run = sample[start:end]
+                grams = Counter(zip(run, run[1:]))
+                best = max([best, *(2 * (grams & t.grams).total() / (grams.total() + t.size) for t in PLAIN.templates
+                                    if t.needed <= set(run) and set(run) & TELLING <= t.words)])
+        assert bool(PLAIN.scan(" ".join(sample))) == (best >= MIN_SIMILARITY), sample
+        hits += best >= MIN_SIMILARITY
+    assert hits > 100
+
+
+def test_notice_inside_a_sentence():
+    notice = "licensed under the Apache License, Version 2.0"
+    for text in (f"The code in this repository is {notice}.", f"{'and so on ' * 50}{notice}{' and so on' * 50}"):
+        assert [n["passage"] for n in PLAIN.scan(text)] == [notice]
