@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.llm.licence_texts import FULL_TEXTS
 from runlens.session import ship_package
 
 #: Licence identifiers and the notices that works carry.
@@ -46,7 +47,77 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 
-TEMPLATES = NOTICES
+_GNU = ("This {kind} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as "
+        "published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) any "
+        "later version.")
+#: GNU licences: identifier, name and versions.
+_GNU_NAMES = (("GPL", "General Public License", ("1", "2", "3")), ("AGPL", "Affero General Public License", ("3",)),
+              ("LGPL", "Lesser General Public License", ("2.1", "3")), ("LGPL", "Library General Public License", ("2",)),
+              ("GFDL", "Free Documentation License", ("1.1", "1.2", "1.3")))
+_CC_NAMES = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+             ("BY-ND", "Attribution-NoDerivatives"), ("BY-ND", "Attribution-NoDerivs"),
+             ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"))
+#: Other licences: identifier, name, versions (none for a licence without them).
+_OTHER_NAMES = (
+    ("Apache", "Apache License", ("1.0", "1.1", "2.0")), ("Apache", "Apache Software License", ("1.1", "2.0")),
+    ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")), ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("EUPL", "European Union Public Licence", ("1.1", "1.2")), ("BSL", "Boost Software License", ("1.0",)),
+    ("CDDL", "Common Development and Distribution License", ("1.0", "1.1")), ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("OFL", "SIL Open Font License", ("1.0", "1.1")), ("MIT", "MIT License", ()), ("MIT", "MIT", ()), ("ISC", "ISC License", ()),
+    ("Unlicense", "Unlicense", ()), ("Zlib", "zlib License", ()), ("BSD", "BSD License", ()),
+    ("BSD-2-Clause", "BSD 2-Clause License", ()), ("BSD-2-Clause", "2-Clause BSD License", ()),
+    ("BSD-2-Clause", "Simplified BSD License", ()), ("BSD-3-Clause", "BSD 3-Clause License", ()),
+    ("BSD-3-Clause", "3-Clause BSD License", ()), ("BSD-3-Clause", "New BSD License", ()), ("0BSD", "Zero-Clause BSD License", ()))
+
+
+def _named_licences() -> list[tuple[str, str]]:
+    """Identifiers with the usual ways to write the licence's name and version."""
+    named = [("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0"), ("CC0-1.0", "the Creative Commons Zero v1.0 Universal License"),
+             ("CC0-1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication")]
+    for short, name, versions in (*((s, f"GNU {n}", v) for s, n, v in _GNU_NAMES), *_OTHER_NAMES):
+        named += [(short, f"the {name}"), (short, f"the {short}")]
+        for version in versions:
+            label = f"{short}-{version if '.' in version else version + '.0'}"
+            for number in {version, version.removesuffix(".0"), label.rsplit("-", 1)[1]}:
+                named += [(label, f"{start} {end}") for start in (f"the {name}", f"the {short}", short)
+                          for end in (number, f"v{number}", f"version {number}")]
+                named += [(label, f"version {number} of the {name}"), (label, f"the {short}{number}"),
+                          (label, f"the {short}v{number}"), (label, f"{short}v{number}"), (label, f"the {name.removesuffix(' License')} {number} License")]
+    for code, name in _CC_NAMES:
+        named += [(f"CC-{code}", f"a Creative Commons {name} License"), (f"CC-{code}", f"CC {code}")]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            kind = "International" if version == "4.0" else "Unported" if version == "3.0" else "Generic"
+            named += [(f"CC-{code}-{version}", text) for text in (
+                f"CC {code} {version}", f"a Creative Commons {name} {version} License", f"Creative Commons {name} {version}",
+                f"a Creative Commons {name} {version} {kind} License")]
+    return named
+
+
+TEMPLATES = (
+    *NOTICES,
+    *((f"{short}-{version if '.' in version else version + '.0'}",
+       _GNU.format(kind=kind, mark=mark, name=name, comma=comma, version=version))
+      for short, name, versions in _GNU_NAMES[:-1] for version in versions
+      for kind, mark, comma in (("program", ":", ","), ("library", ";", ";"))),
+    *((label, f"{verb} under {name}") for label, name in _named_licences()
+      for verb in ("", "licensed", "released", "distributed")),
+    *((label, f"SPDX-License-Identifier: {label}") for label, _ in _named_licences()),
+    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in _CC_NAMES),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License v1.0 which accompanies this distribution"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+             "software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    *FULL_TEXTS,
+)
 MIN_SIMILARITY = 0.8
 MATCH_TYPE = "array<struct<licence: string, similarity: double, passage: string>>"
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from runlens.llm.licence_texts import FULL_TEXTS
 from runlens.llm.licences import MIN_SIMILARITY, NOTICES, TELLING, TEMPLATES, LicenceTemplates, licence_notices
 
 FILLER = "The quick fox of the house ran under the fence. It was a work of art! And so on\n"
@@ -51,3 +52,21 @@ def test_notice_inside_a_sentence():
     notice = "licensed under the Apache License, Version 2.0"
     for text in (f"The code in this repository is {notice}.", f"{'and so on ' * 50}{notice}{' and so on' * 50}"):
         assert [n["passage"] for n in PLAIN.scan(text)] == [notice]
+
+
+def test_near_relatives():
+    scanner = LicenceTemplates(TEMPLATES, MIN_SIMILARITY)
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {
+        gnu.format("General Public License", 2): "GPL-2.0", gnu.format("General Public License", 3): "GPL-3.0",
+        gnu.format("Affero General Public License", 3): "AGPL-3.0", gnu.format("Lesser General Public License", 3): "LGPL-3.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0",
+        "This project is licensed under the MIT License.": "MIT", "Licensed under the ISC License": "ISC", "Licensed under GPLv3": "GPL-3.0",
+        "Released under the Unlicense": "Unlicense", "available under CC0 1.0": "CC0-1.0", "SPDX-License-Identifier: MIT": "MIT",
+        "under the Eclipse Public License 2.0": "EPL-2.0", "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License, Version 7.0": "Apache",
+    } | {text: name for name, text in FULL_TEXTS}
+    for text, name in texts.items():
+        assert [n["licence"] for n in scanner.scan(f"{FILLER}{text}\n{FILLER}")] == [name], text[:100]
