@@ -59,6 +59,7 @@ class Line:
     """One block of text: its pieces, the tags met since the last one, and where it lies."""
     pieces: list[str] = field(default_factory=list)
     tags: int = 0
+    tags_before: int = 0  # those of ``tags`` that come before its text
     regions: tuple[int, ...] = ()
 
 
@@ -114,6 +115,7 @@ class LineParser(HTMLParser):
             return
         if not self.line.regions:
             self.line.regions = tuple(e.number for e in self.open if e.tag in REGIONS)
+            self.line.tags_before = self.line.tags
         self.line.pieces.append(data)
 
     def end_line(self) -> None:
@@ -126,8 +128,8 @@ class LineParser(HTMLParser):
             self.line = Line(tags=self.line.tags)
 
 
-def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """True for lines in the cluster of high smoothed text-to-tag ratios."""
+def prose_ratio(ratios: np.ndarray) -> float:
+    """The least text-to-tag ratio of prose: the threshold between the two clusters of smoothed ratios."""
     reach = int(3 * SMOOTHING_LINES)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING_LINES) ** 2)
     padded = np.pad(ratios, reach)
@@ -142,15 +144,15 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
         if np.isclose(moved, threshold):
             break
         threshold = moved
-    return smooth >= threshold
+    return float(threshold)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as blocks joined by blank lines; empty if it has none.
 
-    The article's container is the innermost one that holds most of the text in
-    the lines of high text-to-tag ratio; an ``article`` or ``main`` around it
-    takes its place.  All its readable blocks are kept, also short ones.
+    The article's container is the innermost one that holds all lines of high
+    text-to-tag ratio; the outermost ``article`` or ``main`` around it takes its
+    place.  All its readable blocks are kept, also short ones.
     """
     parser = LineParser()
     parser.feed(html or "")
@@ -160,16 +162,14 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes = np.array([len(line.pieces[0]) for line in lines], float)
-    high = content_lines(sizes / np.array([max(1, line.tags) for line in lines], float))
-    held: dict[int, float] = {}
-    for line, size in zip(lines, np.where(high, sizes, 0.0)):
-        for region in line.regions:
-            held[region] = held.get(region, 0.0) + size
-    most = held and max(held.values())
-    # Containers are numbered in page order, so the last that holds enough is the innermost.
-    wide = [region for region, size in held.items() if size > 0.5 * most]
+    least = prose_ratio(sizes / np.array([max(1, line.tags) for line in lines], float))
+    # Tags before a line belong to the containers around it, and say nothing about the line itself.
+    high = sizes / np.array([max(1, line.tags - line.tags_before) for line in lines], float) >= least
+    prose = [set(line.regions) for line, is_high in zip(lines, high) if is_high]
+    wide = set.intersection(*prose) if prose else set()
     named = [region for region in wide if parser.region_tags[region] in ("article", "main")]
-    region = max(named or wide, default=None)
+    # Containers are numbered in page order, so of those around the same lines the last is the innermost.
+    region = min(named) if named else max(wide, default=None)
     return "\n\n".join(line.pieces[0] for line in lines if region is None or region in line.regions)
 
 

@@ -36,3 +36,13 @@ def test_odd_pages(spark):
     assert got == [(1, ""), (2, ""), (3, "no tags at all"), (4, ""), (5, "a"), (6, ""), (7, "word"),
                    (8, "\n\n".join(["line"] * 20000)), (9, TEXT), (9, TEXT)]
     assert frame.limit(0).select(page_text(F.col("html"))).collect() == []
+
+
+def test_article_in_sibling_containers():
+    parts = [f"<p>{LONG}</p>" * 3, f"<p>{LONG}</p>" * 2]
+    text = "\n\n".join([LONG.strip()] * 5)
+    for tag in ("section", "div", "article"):
+        first, second = (f"<{tag}>{part}</{tag}>" for part in parts)
+        assert main_text(f"<body><nav>Home</nav><div>{first}{second}</div></body>") == text
+        assert main_text(f"<body><main><h1>Head</h1>{first}{second}</main></body>") == f"Head\n\n{text}"
+    assert main_text(f"<main><h1>Head</h1><article>{parts[0]}{parts[1]}</article></main>") == f"Head\n\n{text}"
