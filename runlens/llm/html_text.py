@@ -10,6 +10,7 @@ the parts that never belong to an article, is returned whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,7 +26,7 @@ UNREAD = frozenset("script style noscript template svg math iframe object canvas
                    "select option textarea button form datalist title".split())
 #: Elements that hold navigation or notes about the page.
 ASIDE = frozenset("nav footer aside menu dialog".split())
-#: Words in class, id or role that mark such parts where the element does not.
+#: Words in class, id or role that mark such parts where the element does not, unless it holds the article.
 ASIDE_WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
                         "navbar navigation newsletter notice popup promo promoted promotion related replies "
@@ -52,6 +53,7 @@ class Element:
     tag: str
     number: int
     left_out: bool
+    marked: tuple[int, ...] = ()  # elements around it, and itself, that are left out for their class, id or role
 
 
 @dataclass
@@ -64,14 +66,21 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    """Collects the readable lines of a page from its parser events."""
+    """Collects the readable lines of a page from its parser events.
 
-    def __init__(self) -> None:
+    Elements numbered in ``kept`` are read whatever their class, id or role says.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.lines: list[Line] = []
         self.line = Line()
         self.region_tags: dict[int, str] = {}
+        self.kept = kept
+        self.article_read = False
+        self.marked_articles: set[tuple[int, ...]] = set()
+        self.marked_text: Counter = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while self.open and tag in IMPLIED_END.get(self.open[-1].tag, ()):
@@ -87,17 +96,44 @@ class LineParser(HTMLParser):
         inside_article = any(e.tag in ("article", "main") for e in self.open)
         number = len(self.region_tags)
         self.region_tags[number] = tag
-        self.open.append(Element(tag, number, outer or self.is_aside(tag, attrs, inside_article)))
+        marked = self.open[-1].marked if self.open else ()
+        outer = outer or self.is_aside(tag, attrs, inside_article)
+        if not outer and number not in self.kept and self.is_marked(tag, attrs):
+            marked += (number,)
+        if tag in ("article", "main") and not outer:
+            if marked:
+                self.marked_articles.add(marked)
+            else:
+                self.article_read = True
+        self.open.append(Element(tag, number, outer, marked))
 
     @staticmethod
     def is_aside(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
         if tag in UNREAD or tag in ASIDE or (tag == "header" and not inside_article):
             return True
+        return tag not in ("html", "body", "main", "article") and any(name == "hidden" for name, _ in attrs)
+
+    @staticmethod
+    def is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
         named = {name: (value or "").lower() for name, value in attrs}
         words = _WORD.findall(f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}")
-        return "hidden" in named or not ASIDE_WORDS.isdisjoint(words)
+        return not ASIDE_WORDS.isdisjoint(words)
+
+    def wrappers(self) -> frozenset[int]:
+        """Marked elements that hold the page's article: its only ``article`` or ``main``, or most of the text."""
+        if self.article_read:
+            return frozenset()
+        if self.marked_articles:
+            # An article in a further marked part of a wrapper, such as a comment, stays left out.
+            return frozenset(number for chain in self.marked_articles for number in chain
+                             if not any(chain[:n] in self.marked_articles for n in range(1, len(chain))))
+        sizes: Counter = Counter()
+        for chain, size in self.marked_text.items():
+            for number in chain:
+                sizes[number] += size
+        return frozenset(number for number, size in sizes.items() if 2 * size > self.marked_text.total())
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -113,6 +149,10 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1].left_out:
             return
+        marked = self.open[-1].marked if self.open else ()
+        self.marked_text[marked] += len(data.strip())
+        if marked:
+            return
         if not self.line.regions:
             self.line.regions = tuple(e.number for e in self.open if e.tag in REGIONS)
             self.line.tags_before = self.line.tags
@@ -147,6 +187,14 @@ def prose_ratio(ratios: np.ndarray) -> float:
     return float(threshold)
 
 
+def read_lines(html: str, kept: frozenset[int] = frozenset()) -> LineParser:
+    parser = LineParser(kept)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as blocks joined by blank lines; empty if it has none.
 
@@ -154,10 +202,10 @@ def main_text(html: str | None) -> str:
     text-to-tag ratio; the outermost ``article`` or ``main`` around it takes its
     place.  All its readable blocks are kept, also short ones.
     """
-    parser = LineParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser = read_lines(html or "")
+    wrappers = parser.wrappers()
+    if wrappers:
+        parser = read_lines(html or "", wrappers)
     lines = parser.lines
     if not lines:
         return ""

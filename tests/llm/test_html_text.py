@@ -46,3 +46,11 @@ def test_article_in_sibling_containers():
         assert main_text(f"<body><nav>Home</nav><div>{first}{second}</div></body>") == text
         assert main_text(f"<body><main><h1>Head</h1>{first}{second}</main></body>") == f"Head\n\n{text}"
     assert main_text(f"<main><h1>Head</h1><article>{parts[0]}{parts[1]}</article></main>") == f"Head\n\n{text}"
+
+
+def test_wrapper_with_a_marking_class():
+    comments = f'<div class="comments"><article><p>{LONG}</p></article></div>'
+    for name in ("content has-sidebar", "no-comments"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{name}"><{tag}><h1>Head</h1><p>{LONG}</p></{tag}>{comments if tag != "div" else ""}</div></body>'
+            assert main_text(page) == f"Head\n\n{LONG.strip()}"
