@@ -5,6 +5,8 @@ m - q + 1 - k * q of its q-grams occur there unchanged, all of them on at most
 k + 1 neighbouring diagonals (position in the text minus position in the item).
 So hits are counted in diagonal bands that overlap by half; bands that reach the
 count are aligned with the item, within the band only, to measure the edits.
+Overlapping stretches of each item are searched for in the same way, so that a
+quoted part of an item is found as well.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from runlens.session import ship_package
 
 GRAM = 8
 EDIT_RATE = 0.08
-BLOCK_CHARS = 2_000_000  # benchmark characters that one index holds in each task
+STRETCH_CHARS = 100  # length of the parts of an item that are searched for; less in items under 125 characters
+STRETCH_SHARE = 0.8
+STRETCH_STEPS = 8  # stretches that begin within the length of one
+BLOCK_CHARS = 250_000  # benchmark characters that one index holds in each task
 PIECE_CHARS = 1_000_000  # text characters that are searched at once
 LEAK_TYPE = "array<struct<item: long, edits: int, start: long, end: long>>"
 
@@ -143,6 +148,54 @@ class BenchmarkIndex:
                 yield int(item[i]), int(edits[i]), max(0, end - int(length[i])), end
 
 
+def stretches(text: str) -> list[str]:
+    """Overlapping parts of a normalised item.
+
+    Each quotation of 90 % of the item, or of 113 neighbouring characters, holds one.
+    """
+    length = min(STRETCH_CHARS, int(len(text) * STRETCH_SHARE))
+    if length < 2 * GRAM:
+        return []
+    last = len(text) - length
+    starts = {*range(0, last, max(1, length // STRETCH_STEPS)), last}
+    return [text[start:start + length] for start in sorted(starts)]
+
+
+class QuotationIndex:
+    """Finds benchmark items in texts, whole or in part."""
+
+    def __init__(self, items: list[str], edit_rate: float = EDIT_RATE):
+        texts = [normalise(text) for text in items]
+        parts = [(number, part) for number, text in enumerate(texts) for part in stretches(text)]
+        self.whole = len(texts)
+        self.item_of = [*range(len(texts)), *(number for number, _ in parts)]
+        self.index = BenchmarkIndex([*texts, *(part for _, part in parts)], edit_rate)
+
+    def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """Leaks in one text, as ``BenchmarkIndex.search`` gives them; neighbouring stretches are one leak."""
+        found: list[tuple[int, int, int, int]] = []
+        parts: dict[int, list[tuple[int, int, int]]] = {}
+        whole: dict[int, list[tuple[int, int]]] = {}
+        for number, edits, start, end in self.index.search(text):
+            item = self.item_of[number]
+            if number < self.whole:
+                found.append((item, edits, start, end))
+                whole.setdefault(item, []).append((start, end))
+            else:
+                parts.setdefault(item, []).append((start, end, edits))
+        for item, places in parts.items():
+            merged: list[list[int]] = []
+            for start, end, edits in sorted(places):
+                if any(start < high and end > low for low, high in whole.get(item, ())):
+                    continue
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1:] = max(end, merged[-1][1]), max(edits, merged[-1][2])
+                else:
+                    merged.append([start, end, edits])
+            found += [(item, edits, start, end) for start, end, edits in merged]
+        return sorted(found, key=lambda leak: (leak[2], leak[0]))
+
+
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[tuple[list[int], list[str]]]:
     """The benchmark in blocks of bounded size, read one partition at a time."""
     ids: list[int] = []
@@ -164,9 +217,10 @@ def leaks(spark: SparkSession, text: Column, benchmark: DataFrame, item_id_colum
           item_text_column: str = "text", edit_rate: float = EDIT_RATE) -> Column:
     """The benchmark items found in ``text``, as an array of (item, edits, start, end).
 
-    An item is found where it occurs with at most ``edit_rate`` edits per
-    character.  Positions count characters of the normalised text; ``end`` is
-    exact and ``start`` is the item's length before it.  Null and empty texts
+    An item is found where it, or a stretch of up to 100 characters of it, occurs
+    with at most ``edit_rate`` edits per character.  For a quoted part, ``edits`` is
+    the most that one of its stretches has.  Positions count characters of the normalised text; ``end`` is
+    exact and ``start`` is the length of the item or stretch before it.  Null and empty texts
     have no leaks, and an item of fewer than eight characters is never found.
     The benchmark is compared in blocks of bounded size, whatever its length.
     """
@@ -177,12 +231,12 @@ def leaks(spark: SparkSession, text: Column, benchmark: DataFrame, item_id_colum
 
 
 def _leaks_of_block(text: Column, ids: list[int], items: list[str], edit_rate: float) -> Column:
-    built: list[BenchmarkIndex] = []
+    built: list[QuotationIndex] = []
 
     @F.pandas_udf(LEAK_TYPE)
     def search(texts: pd.Series) -> pd.Series:
         if not built:
-            built.append(BenchmarkIndex(items, edit_rate))
+            built.append(QuotationIndex(items, edit_rate))
         return pd.Series([[{"item": ids[n], "edits": edits, "start": start, "end": end}
                            for n, edits, start, end in built[0].search(t)] for t in texts], dtype=object)
 

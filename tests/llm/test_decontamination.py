@@ -2,7 +2,7 @@
 
 import random
 
-from runlens.llm.decontamination import BenchmarkIndex, drop_contaminated, find_leaks, normalise
+from runlens.llm.decontamination import BenchmarkIndex, QuotationIndex, drop_contaminated, find_leaks, normalise
 
 
 def fewest_edits(item, text):
@@ -60,3 +60,17 @@ def test_documents_with_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 7]
     assert drop_contaminated(spark, documents, benchmark.limit(0)).count() == len(docs)
     assert find_leaks(spark, documents.limit(0), benchmark).collect() == []
+
+
+def test_quoted_parts():
+    rng = random.Random(5)
+    items = [make(rng, count) for count in (14, 40, 400)]
+    index = QuotationIndex(items)
+    before, after = make(rng, 40), make(rng, 40)
+    for number, item in enumerate(items):
+        size = min(len(item) * 9 // 10 + 1, 120)
+        for start in range(0, len(item) - size + 1, 7):
+            text = f"{before}{item[start:start + size]}{after}"
+            assert [leak[0] for leak in index.search(text)] == [number]
+        assert [leak[:2] for leak in index.search(f"{before} {item} {after}")] == [(number, 0)]
+    assert index.search(before + after) == []
