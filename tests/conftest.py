@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import sys
 
-import pyarrow.parquet as pq
 import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -46,7 +45,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def table_rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()

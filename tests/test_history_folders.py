@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 
 from brute import failure_reason, is_candidate, summary
-from conftest import table_rows
+from table_files import table_rows
 from runlens.plans import ingest
 from runlens.sources import run_files as rf
 

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 
 from brute import decode, failure_reason, is_candidate, stem_seconds, summary
-from conftest import table_rows
+from table_files import table_rows
 from runlens.operators import ingest as ops
 from runlens.plans import ingest as plans
 from runlens.sources import run_files as rf

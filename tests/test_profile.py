@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 
 from brute import as_long, as_string, example, profiled_docs, scalar_text, type_name, walk
-from conftest import table_rows
+from table_files import table_rows
 from runlens.operators import profile as P
 from runlens.plans import profile as plans
 from runlens.sources import run_files as rf

@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from brute import as_bool, as_long, as_string, decode, failure_reason, floors, is_candidate, stem_seconds
-from conftest import table_rows
+from table_files import table_rows
 from runlens.plans import analysis, ingest, model
 
 COMBAT = ("monster", "elite", "boss")
