@@ -27,6 +27,54 @@ def word_codes(texts: list[list[bytes]]) -> np.ndarray:
     return np.concatenate([*parts, [used]]).astype(np.int64)
 
 
+_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+_LETTERS = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
+_powers: list[np.ndarray] = []
+
+
+def _power_tables(length: int) -> list[np.ndarray]:
+    """The base and its inverse, to every power up to ``length``."""
+    if not _powers or len(_powers[0]) <= length:
+        size = 1 << max(16, length.bit_length())
+        _powers[:] = [np.cumprod(np.append(np.uint64(1), np.full(size, factor, np.uint64)), dtype=np.uint64)
+                      for factor in (_BASE, pow(_BASE, -1, 1 << 64))]
+    return _powers
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash for each word of a UTF-8 text, with words as in ``split_words``."""
+    codes = np.frombuffer(data, np.uint8)
+    if not len(codes):
+        return np.zeros(0, np.uint64)
+    inside = (codes != 32) & ((codes < 9) | (codes > 13))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _power_tables(len(codes))
+    total = np.append(np.uint64(0), np.cumsum(_LETTERS[codes] * power[:len(codes)], dtype=np.uint64))
+    hashes = (total[ends] - total[starts]) * inverse[starts]
+    hashes ^= hashes >> np.uint64(31)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def window_minima(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the smallest of each ``width`` neighbouring 64-bit values stands, without repeats.
+
+    Also gives the first and last window that each place is the smallest of.  Values
+    are compared by their upper 33 bits, and of equal ones the leftmost counts.
+    """
+    count = len(values) - width + 1
+    if count < 1:
+        return (np.zeros(0, np.int64),) * 3
+    low = np.uint64((1 << 31) - 1)
+    keys = (values & ~low) | np.arange(len(values), dtype=np.uint64)
+    padded = np.append(keys, np.full(-len(keys) % width, ~np.uint64(0))).reshape(-1, width)
+    ahead = np.minimum.accumulate(padded, axis=1).ravel()
+    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    places = (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & low).astype(np.int64)
+    first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    return places[first], first, np.append(first[1:], count) - 1
+
+
 class SuffixOrder:
     """Suffixes of a sequence of codes, sorted by comparing twice as many codes each time.
 
