@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from runlens.session import scratch_path, ship_package, store_table
 
-SHARD_TERMS = 5_000_000  # terms, with repeats, after which a shard is closed
+SHARD_TERMS = 3_000_000  # terms, with repeats, after which a shard is closed
 BLOCK = 128  # documents in a block
 ITEM_BLOCK = 1000  # mean search texts that a task works on
 SATURATION = 8  # in tenths of the mean length's weight: how soon repeats of a term stop to count
@@ -62,12 +62,12 @@ def unpack(data: np.ndarray) -> np.ndarray:
     return np.add.reduceat((data & 127).astype(np.int64) << 7 * place, starts) if len(data) else np.zeros(0, np.int64)
 
 
-def build_shard(shard: int, ids: list[int | None], texts: list[list[bytes]]) -> pa.RecordBatch:
-    """The index of some documents that have a term each, as rows of INDEX_TYPE."""
-    names: defaultdict[bytes, int] = defaultdict(count().__next__)
+def build_shard(shard: int, ids: list[int | None], texts: list[np.ndarray], names: list[bytes]) -> pa.RecordBatch:
+    """The index of some documents that have a term each, as rows of INDEX_TYPE; texts hold numbers of ``names``."""
     lengths = np.array([len(terms) for terms in texts], np.int64)
-    terms = np.concatenate([np.fromiter(map(names.__getitem__, t), np.int64, len(t)) for t in texts])
-    keys, times = np.unique(terms * len(ids) + np.repeat(np.arange(len(ids)), lengths), return_counts=True)
+    keys = np.concatenate(texts) * np.int64(len(ids))
+    keys += np.repeat(np.arange(len(ids)), lengths)
+    keys, times = np.unique(keys, return_counts=True)
     term, doc = keys // len(ids), keys % len(ids)
     first = np.flatnonzero(np.append(True, term[1:] != term[:-1]))  # of each term
     place = np.arange(len(doc)) - np.repeat(first, np.diff(np.append(first, len(doc))))
@@ -104,18 +104,21 @@ def index_documents(spark: SparkSession, documents: DataFrame, id_column: str =
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         ids, texts, size = [], [], 0
+        names: defaultdict[bytes, int] = defaultdict(count().__next__)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 terms = split_terms(text.as_py())
                 if terms:
                     ids.append(doc_id)
-                    texts.append(terms)
+                    texts.append(np.fromiter(map(names.__getitem__, terms), np.int32, len(terms)))
                     size += len(terms)
                 if size >= SHARD_TERMS:
-                    yield build_shard(shard, ids, texts)
+                    yield build_shard(shard, ids, texts, [*names])
                     shard, ids, texts, size = shard + 1, [], [], 0
+                    names.clear()
+                    names.default_factory = count().__next__
         if ids:
-            yield build_shard(shard, ids, texts)
+            yield build_shard(shard, ids, texts, [*names])
 
     return documents.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(build, INDEX_TYPE)
 
