@@ -11,7 +11,6 @@ quoted part of an item is found as well.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +26,16 @@ STRETCH_CHARS = 100  # length of the parts of an item that are searched for; les
 STRETCH_SHARE = 0.8
 STRETCH_STEPS = 8  # stretches that begin within the length of one
 BLOCK_CHARS = 250_000  # benchmark characters that one index holds in each task
-PIECE_CHARS = 1_000_000  # text characters that are searched at once
+PIECE_CHARS = 500_000  # text characters that are searched at once
 LEAK_TYPE = "array<struct<item: long, edits: int, start: long, end: long>>"
 
 _TABLE_BITS = 22
-_SPACE = re.compile(r"\s+")
+_NO_LETTER = 0xFFFFFFFF
 
 
 def normalise(text: str | None) -> str:
     """Lower case, with every run of white space as one space."""
-    return _SPACE.sub(" ", (text or "").lower()).strip()
+    return " ".join((text or "").lower().split())
 
 
 def _codes(text: str) -> np.ndarray:
@@ -57,15 +56,27 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """The q-grams of a block of benchmark items, sorted by hash."""
+    """The q-grams of a block of benchmark items, sorted by hash.
 
-    def __init__(self, items: list[str], edit_rate: float = EDIT_RATE):
+    What is searched for are parts of items, given as (item, start, length); by default
+    each item as a whole.  Parts of an item follow each other and have one length, save
+    that the item as a whole may be a part as well: these come first, in order.
+    """
+
+    def __init__(self, items: list[str], edit_rate: float = EDIT_RATE, parts: list[tuple[int, int, int]] = ()):
         codes = [_codes(normalise(text)) for text in items]
         self.items = codes
-        self.lengths = np.array([len(c) for c in codes], np.int64)
+        self.item_lengths = np.array([len(c) for c in codes], np.int64)
+        whole = [(number, 0, len(c)) for number, c in enumerate(codes)]
+        self.part_item, self.part_start, self.lengths = np.array([*whole, *parts], np.int64).reshape(-1, 3).T
         fitting = np.maximum(0, (self.lengths - GRAM) // GRAM)
         self.edits = np.minimum((self.lengths * edit_rate).astype(np.int64), fitting)
         self.needed = self.lengths - GRAM + 1 - self.edits * GRAM
+        # Whole items, then their stretches: the first part of each item, and how many there are.
+        number = np.arange(len(items))
+        stretch_item = self.part_item[len(items):]
+        self.kinds = [(number, np.ones(len(items), np.int64)),
+                      (len(items) + np.searchsorted(stretch_item, number), np.bincount(stretch_item, minlength=len(items)))]
         hashes = [_gram_hashes(c) for c in codes]
         grams = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
@@ -78,22 +89,45 @@ class BenchmarkIndex:
         self.margin = int((self.lengths + 2 * self.edits).max(initial=0)) + 2
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """Leaks in one text: item number, edits, start and end in the normalised text."""
-        codes = _codes(normalise(text))
-        found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        for start in range(0, max(1, len(codes)), PIECE_CHARS):
-            piece = codes[start:start + PIECE_CHARS + self.margin]
-            for item, edits, low, high in self._search_piece(piece):
-                # Bands overlap: of the hits that end together, the best one stays.
-                key = (item, (start + high) // max(1, int(self.lengths[item]) // 2))
-                leak = (item, edits, start + low, start + high)
-                near = [k for k in ((item, key[1] + d) for d in (-1, 0, 1)) if k in found]
-                if any(found[k][1] <= edits for k in near):
-                    continue
-                for k in near:
-                    del found[k]
-                found[key] = leak
-        return sorted(found.values(), key=lambda leak: (leak[2], leak[0]))
+        """Leaks in one text: part number, edits, start and end in the normalised text."""
+        return self.search_all([text])[0]
+
+    def search_all(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+        """The same for several texts, which are searched as one long text where they are short."""
+        found: list[dict[tuple[int, int], tuple[int, int, int, int]]] = [{} for _ in texts]
+        # More letters between two texts than edits are allowed, so that no leak crosses over.
+        gap = np.full(int(self.edits.max(initial=0)) + 1, _NO_LETTER, np.uint32)
+        pieces, places, size = [], [], 0
+
+        def search_pieces() -> None:
+            starts = np.array([begin for begin, _, _ in places], np.int64)
+            for part, edits, low, high in self._search_piece(np.concatenate([*pieces, gap[:0]])):
+                begin, text, offset = places[max(0, int(np.searchsorted(starts, high)) - 1)]
+                self._keep_best(found[text], (part, edits, max(0, low - begin) + offset, high - begin + offset))
+
+        for number, text in enumerate(texts):
+            codes = _codes(normalise(text))
+            for offset in range(0, len(codes), PIECE_CHARS):
+                piece = codes[offset:offset + PIECE_CHARS + self.margin]
+                if size + len(piece) > PIECE_CHARS and pieces:
+                    search_pieces()
+                    pieces, places, size = [], [], 0
+                places.append((size, number, offset))
+                pieces += [piece, gap]
+                size += len(piece) + len(gap)
+        if pieces:
+            search_pieces()
+        return [sorted(leaks.values(), key=lambda leak: (leak[2], leak[0])) for leaks in found]
+
+    def _keep_best(self, found: dict, leak: tuple[int, int, int, int]) -> None:
+        """Bands overlap: of the leaks that end together, the one with fewest edits stays."""
+        part, edits, _, end = leak
+        place = end // max(1, int(self.lengths[part]) // 2)
+        near = [k for k in ((part, place + d) for d in (-1, 0, 1)) if k in found]
+        if not any(found[k][1] <= edits for k in near):
+            for k in near:
+                del found[k]
+            found[part, place] = leak
 
     def _search_piece(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         hashes = _gram_hashes(codes)
@@ -106,30 +140,51 @@ class BenchmarkIndex:
         repeat = self.count[slots]
         offsets = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
         entries = np.repeat(self.first[slots], repeat) + offsets
-        item = self.item_of[entries]
-        step = self.edits[item] + 1
+        item, place = self.item_of[entries], self.place_of[entries]
+        diagonal = np.repeat(places, repeat) - place
+        for first_part, count in self.kinds:
+            held = count[item] > 0
+            yield from self._dense_parts(codes, item[held], place[held], diagonal[held], first_part, count)
+
+    def _dense_parts(self, codes: np.ndarray, item: np.ndarray, place: np.ndarray, diagonal: np.ndarray,
+                     first_part: np.ndarray, count: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Parts with enough hits in a band of diagonals, once aligned."""
+        if not len(item):
+            return
         # Shifted by the item's length, no diagonal is negative.
-        diagonal = np.repeat(places, repeat) - self.place_of[entries] + self.lengths[item]
-        band = diagonal // step
+        band = (diagonal + self.item_lengths[item]) // (self.edits[first_part[item]] + 1)
         span = len(codes) + self.margin + 2
-        keys, counts = np.unique(np.concatenate([item * span + band, item * span + np.maximum(band - 1, 0)]),
-                                 return_counts=True)
-        items, bands = keys // span, keys % span
-        full = counts >= self.needed[items]
-        yield from self._align(codes, items[full], bands[full])
-
-    def _align(self, codes: np.ndarray, items: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Fewest edits of each item within its band of diagonals; those within the budget."""
-        for at in range(0, len(items), 512):
-            item, band = items[at:at + 512], bands[at:at + 512]
+        keys = np.concatenate([item * span + band, item * span + np.maximum(band - 1, 0)])
+        groups, hits = np.unique(keys, return_counts=True)
+        groups = groups[hits >= self.needed[first_part[groups // span]]]
+        if not len(groups):
+            return
+        # Running counts of a band's hits by their place in the item give the hits of each part.
+        number = np.minimum(np.searchsorted(groups, keys), len(groups) - 1)
+        inside = groups[number] == keys
+        size = int(self.item_lengths.max()) + 1
+        running = np.sort(number[inside] * size + np.tile(place, 2)[inside])
+        parts = count[groups // span]
+        group = np.repeat(np.arange(len(groups)), parts)
+        part = np.arange(len(group)) - np.repeat(np.cumsum(parts) - parts, parts) + first_part[groups // span][group]
+        low = group * size + self.part_start[part]
+        found = np.searchsorted(running, low + self.lengths[part] - GRAM + 1) - np.searchsorted(running, low)
+        full = found >= self.needed[part]
+        yield from self._align(codes, part[full], groups[group[full]] % span)
+
+    def _align(self, codes: np.ndarray, parts: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Fewest edits of each part within its band of diagonals; those within the budget."""
+        for at in range(0, len(parts), 512):
+            item, band = parts[at:at + 512], bands[at:at + 512]
             limit, length = self.edits[item], self.lengths[item]
             # The band's own diagonals, and as many on both sides as edits can reach.
-            first = band * (limit + 1) - length - limit
+            first = band * (limit + 1) - self.item_lengths[self.part_item[item]] - limit + self.part_start[item]
             width, depth = int((4 * limit + 2).max()), int(length.max())
             pattern = np.zeros((len(item), depth), np.uint32)
             for row, number in enumerate(item):
-                pattern[row, :length[row]] = self.items[number]
-            padded = np.concatenate([np.full(1, 0xFFFFFFFF, np.uint32), codes])
+                start = self.part_start[number]
+                pattern[row, :length[row]] = self.items[self.part_item[number]][start:start + length[row]]
+            padded = np.concatenate([np.full(1, _NO_LETTER, np.uint32), codes])
             column = np.arange(width)
             cost = np.zeros((len(item), width), np.int32)
             for row in range(depth):
@@ -148,35 +203,39 @@ class BenchmarkIndex:
                 yield int(item[i]), int(edits[i]), max(0, end - int(length[i])), end
 
 
-def stretches(text: str) -> list[str]:
-    """Overlapping parts of a normalised item.
+def stretches(size: int) -> list[tuple[int, int]]:
+    """Start and length of overlapping parts of a normalised item of ``size`` characters.
 
     Each quotation of 90 % of the item, or of 113 neighbouring characters, holds one.
     """
-    length = min(STRETCH_CHARS, int(len(text) * STRETCH_SHARE))
+    length = min(STRETCH_CHARS, int(size * STRETCH_SHARE))
     if length < 2 * GRAM:
         return []
-    last = len(text) - length
-    starts = {*range(0, last, max(1, length // STRETCH_STEPS)), last}
-    return [text[start:start + length] for start in sorted(starts)]
+    starts = {*range(0, size - length, max(1, length // STRETCH_STEPS)), size - length}
+    return [(start, length) for start in sorted(starts)]
 
 
 class QuotationIndex:
     """Finds benchmark items in texts, whole or in part."""
 
     def __init__(self, items: list[str], edit_rate: float = EDIT_RATE):
-        texts = [normalise(text) for text in items]
-        parts = [(number, part) for number, text in enumerate(texts) for part in stretches(text)]
-        self.whole = len(texts)
-        self.item_of = [*range(len(texts)), *(number for number, _ in parts)]
-        self.index = BenchmarkIndex([*texts, *(part for _, part in parts)], edit_rate)
+        parts = [(number, *part) for number, text in enumerate(items) for part in stretches(len(normalise(text)))]
+        self.whole = len(items)
+        self.item_of = [*range(len(items)), *(number for number, _, _ in parts)]
+        self.index = BenchmarkIndex(items, edit_rate, parts)
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Leaks in one text, as ``BenchmarkIndex.search`` gives them; neighbouring stretches are one leak."""
+        return self.search_all([text])[0]
+
+    def search_all(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+        return [self._leaks(found) for found in self.index.search_all(texts)]
+
+    def _leaks(self, by_part: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
         found: list[tuple[int, int, int, int]] = []
         parts: dict[int, list[tuple[int, int, int]]] = {}
         whole: dict[int, list[tuple[int, int]]] = {}
-        for number, edits, start, end in self.index.search(text):
+        for number, edits, start, end in by_part:
             item = self.item_of[number]
             if number < self.whole:
                 found.append((item, edits, start, end))
@@ -238,7 +297,7 @@ def _leaks_of_block(text: Column, ids: list[int], items: list[str], edit_rate: f
         if not built:
             built.append(QuotationIndex(items, edit_rate))
         return pd.Series([[{"item": ids[n], "edits": edits, "start": start, "end": end}
-                           for n, edits, start, end in built[0].search(t)] for t in texts], dtype=object)
+                           for n, edits, start, end in found] for found in built[0].search_all(texts)], dtype=object)
 
     return search(text)
 
