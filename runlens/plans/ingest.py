@@ -97,6 +97,18 @@ def history_folder_job(spark: SparkSession, saves_root: str, out_dir: str) -> di
     return write_summary(rf.history_folder_files(spark, saves_root), out_dir)
 
 
+def history_folder_import(spark: SparkSession, saves_root: str, out_dir: str) -> DataFrame:
+    """Load real history folders, and return one row per file found with its summary or fault.
+
+    Files that can't be loaded have a ``reason``, and no other values.
+    """
+    history_folder_job(spark, saves_root, out_dir)
+    found = spark.read.parquet(f"{out_dir.rstrip('/')}/candidates")
+    return found.select("path", "file", "size", "reason", *[
+        F.when(F.col("reason").isNull(), F.col(c)).alias(c)
+        for c in found.columns if c not in ("path", "file", "size", "reason")])
+
+
 def write_summary(files: DataFrame, out_dir: str) -> dict:
     """Write ``summary_csv``, ``quarantine`` and ``deaths_by_cause`` below ``out_dir``; return the totals.
 
@@ -104,10 +116,10 @@ def write_summary(files: DataFrame, out_dir: str) -> dict:
     reasons are written to ``candidates`` first, and all outputs read those.
     """
     out = out_dir.rstrip("/")
-    classified = rf.classify(rf.candidates(files))
-    write_table(ops.summarize(classified, keep=("reason",)), f"{out}/candidates")
+    classified = rf.classify(rf.candidates(files, extra=("size",)))
+    write_table(ops.summarize(classified, keep=("size", "reason")), f"{out}/candidates")
     stored = files.sparkSession.read.parquet(f"{out}/candidates")
-    summary = stored.where(F.col("reason").isNull()).drop("reason")
+    summary = stored.where(F.col("reason").isNull()).drop("size", "reason")
     write_csv(summary, f"{out}/summary_csv")
     write_table(stored.where(F.col("reason").isNotNull()).select("path", "file", "reason"), f"{out}/quarantine")
     write_csv(ops.deaths_by_cause(summary), f"{out}/deaths_by_cause")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import json as J
 from runlens.functions.time import RUN_SUFFIX, stem_seconds
+from runlens.sources.history_source import list_history_files, with_content
 
 # Failure reasons, in the order they are tested.
 BAD_ENCODING = "bad_encoding"
@@ -49,11 +50,15 @@ def history_file_columns(binary_files: DataFrame) -> DataFrame:
 def history_folder_files(spark: SparkSession, saves_root: str) -> DataFrame:
     """The ``*.run`` files in ``<saves_root>/<account>/<profile>/history/``, as the file table has them.
 
-    ``saves_root`` is a folder named ``saves``.  Spark's file sources pass over
-    names that start with ``.`` or ``_``; such files are not listed.
+    Whatever the folder itself is called, paths start with ``saves``.  Names are taken
+    as they are, also those that start with ``.`` or ``_``.  ``size`` is the number of
+    bytes read.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.run")
-    return history_file_columns(found.load(f"{saves_root.rstrip('/')}/*/*/history"))
+    files = with_content(list_history_files(spark, saves_root), saves_root)
+    return files.select(
+        F.concat_ws("/", F.lit("saves"), "account", "profile", F.lit("history"), "file").alias("path"),
+        F.col("account").try_cast("bigint").alias("account_id"), "profile", "file",
+        F.octet_length("content").cast("bigint").alias("size"), "modified_at", "content")
 
 
 def decode_utf8(content) -> Column:

@@ -13,19 +13,20 @@ from runlens.sources import run_files as rf
 def test_history_folders_load_like_the_table(spark, odd, tmp_path):
     rows = {r["path"]: r for r in table_rows(odd, "run_files")}
     # Made-up file names that a reader could mangle.
-    for name in ("1767225600 (1).run", "17%2067.run", "1+1.run"):
+    for name in ("1767225600 (1).run", "17%2067.run", "1+1.run", ".1767225600.run", "_1767225600.run", "é=1.run"):
         path = f"saves/7/profile1/history/{name}"
         rows[path] = {"path": path, "file": name, "content": b'{"acts":[]}'}
     for path, row in rows.items():
         target = tmp_path / path
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(row["content"])
-    found = [r for r in rows.values() if is_candidate(r) and r["file"][0] not in "._"]
+    found = [r for r in rows.values() if is_candidate(r)]
 
     files = rf.history_folder_files(spark, str(tmp_path / "saves"))
     got = {r["path"]: (r["file"], r["size"], bytes(r["content"])) for r in files.collect()}
     assert got == {r["path"]: (r["file"], len(r["content"]), r["content"]) for r in found}
 
+    (tmp_path / "saves/7/profile1/history/folder.run").mkdir()  # no file
     out = tmp_path / "out"
     for _ in range(2):  # a second run replaces the first one's output
         totals = ingest.history_folder_job(spark, str(tmp_path / "saves"), str(out))
@@ -37,3 +38,12 @@ def test_history_folders_load_like_the_table(spark, odd, tmp_path):
     written = [row for part in (out / "summary_csv").glob("part-*") for row in csv.DictReader(part.open())]
     assert sorted((r["path"], int(r["acts_completed"])) for r in written) == sorted(
         (s["path"], s["acts_completed"]) for s in accepted)
+
+    rows = {r["path"]: r for r in ingest.history_folder_import(spark, str(tmp_path / "saves"), str(out)).collect()}
+    assert {path: r["reason"] for path, r in rows.items()} == reasons
+    assert {path: r["acts_completed"] for path, r in rows.items()} == {
+        path: None for path in reasons} | {s["path"]: s["acts_completed"] for s in accepted}
+
+
+def test_no_folders(spark, tmp_path):
+    assert rf.history_folder_files(spark, str(tmp_path / "nowhere")).count() == 0
