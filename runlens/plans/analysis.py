@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from runlens.functions import json as J
 from runlens.operators import analysis as A
+from runlens.operators import daily_activity
+from runlens.operators import pick_effect
+from runlens.operators import segments
 from runlens.operators import content as C
 from runlens.operators import itemsets as I
 from runlens.operators import model as M
 from runlens.sources import run_files as rf
 from runlens.sources import tables
-from runlens.session import checkpoint_root
+from runlens.session import checkpoint_root, scratch_path, store_table
 
 MIN_PAIR_DECKS = 30
 MIN_PICKED_RUNS = 30
@@ -65,6 +68,19 @@ def win_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.win_rate_intervals(_runs(spark, tables_dir, "character", "ascension", "win"))
 
 
+def win_rate_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups by any combination of run attributes, and which of them stand out."""
+    return segments.win_rate_segments(_runs(spark, tables_dir, *segments.ATTRIBUTES, "win"))
+
+
+def trailing_activity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who played and for how long in the 28 days up to each day, from stored daily summaries."""
+    runs = _runs(spark, tables_dir, "run_id", "account_id", "run_time").withColumn("day", A.run_day())
+    stored = store_table(spark, daily_activity.daily_summaries(runs), scratch_path(spark, "daily-summaries"))
+    periods = stored.select(F.date_sub("day", 27).alias("first_day"), F.col("day").alias("last_day"))
+    return daily_activity.activity_in_periods(stored, periods).drop("first_day").withColumnRenamed("last_day", "day")
+
+
 def run_end_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.run_end_distribution(_runs(spark, tables_dir, "win", "was_abandoned", "floors_reached"))
 
@@ -165,6 +181,12 @@ def card_decision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.card_decision_impact(_runs(spark, tables_dir, "win", M.offers_of(M.floor_nodes()).alias("offers")))
 
 
+def card_pick_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rates of picked and passed cards, plain and among offers made in like situations."""
+    effect = pick_effect.pick_effect(pick_effect.card_offers(rf.accepted_documents(tables.run_files(spark, tables_dir))))
+    return effect.drop("plain_gap", "fair_gap")
+
+
 def card_pick_position_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = rf.accepted_documents(tables.run_files(spark, tables_dir))
     return A.card_pick_position_bias(M.card_choices(docs))
