@@ -34,24 +34,20 @@ def _player_state(state: Column) -> Column:
                     gained.alias("gained"))
 
 
-def run_timeline(docs: DataFrame) -> DataFrame:
-    """One row per event of a player: fights, cards picked and gained, relics gained.
-
-    ``event_no`` counts from 1 within (path, player_idx).  HP and gold are the
-    player's after the floor, NULL for a relic whose floor was not recorded.
-    """
+def player_events(docs: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """One row per player of a run: kept columns, player_idx and ``events``, in order."""
     floors = F.transform(M.floor_nodes(), lambda node: F.struct(
         F.filter(M.rooms_of(F.array(node)), lambda r: r["room_type"].isin(*COMBAT_ROOMS)).alias("combats"),
         F.transform(M.elements(J.get(node, "$.player_stats")), _player_state).alias("states")))
     relics = F.transform(M.elements(J.get("doc", "$.players")), lambda p: M.read_elements(
         M.elements(J.get(p, "$.relics")), (("relic_id", "$.id", "string"), ("floor", "$.floor_added_to_deck", "long"))))
-    runs = docs.select("path", floors.alias("_floors"), relics.alias("_relics"))
+    runs = docs.select(*keep, floors.alias("_floors"), relics.alias("_relics"))
     players = F.greatest(F.size("_relics"), F.array_max(F.transform("_floors", lambda f: F.size(f["states"]))))
     per_player = (runs.withColumn("_players", players).where("_players > 0")
-                  .select("path", "_floors", "_relics",
+                  .select(*keep, "_floors", "_relics",
                           F.explode(F.sequence(F.lit(0), F.col("_players") - 1)).alias("player_idx")))
     mine = per_player.select(
-        "path", "player_idx", F.get("_relics", F.col("player_idx")).alias("_relics"),
+        *keep, "player_idx", F.get("_relics", F.col("player_idx")).alias("_relics"),
         F.transform("_floors", lambda f: F.struct(
             f["combats"].alias("combats"), F.get(f["states"], F.col("player_idx")).alias("state"))).alias("_floors"))
 
@@ -67,7 +63,16 @@ def run_timeline(docs: DataFrame) -> DataFrame:
         r["floor"], "relic_gained", k, r["relic_id"],
         F.get("_floors", F.try_subtract(r["floor"], F.lit(1)).try_cast("int"))["state"])),
         lambda event: event["floor"].isNotNull())
-    return (mine.select("path", "player_idx", F.posexplode(F.array_sort(F.concat(on_floors, gains))).alias("_n", "_e"))
+    return mine.select(*keep, "player_idx", F.array_sort(F.concat(on_floors, gains)).alias("events"))
+
+
+def run_timeline(docs: DataFrame) -> DataFrame:
+    """One row per event of a player: fights, cards picked and gained, relics gained.
+
+    ``event_no`` counts from 1 within (path, player_idx).  HP and gold are the
+    player's after the floor, NULL for a relic whose floor was not recorded.
+    """
+    return (player_events(docs).select("path", "player_idx", F.posexplode("events").alias("_n", "_e"))
             .select("path", "player_idx", (F.col("_n") + 1).alias("event_no"), "_e.floor", "_e.kind", "_e.subject",
                     "_e.current_hp", "_e.current_gold"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runlens.functions import json as J
 from runlens.operators import analysis as A
 from runlens.operators import daily_activity
+from runlens.operators import event_patterns
 from runlens.operators import pick_effect
 from runlens.operators import segments
 from runlens.operators import content as C
@@ -73,6 +74,12 @@ def win_rate_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.win_rate_segments(_runs(spark, tables_dir, *segments.ATTRIBUTES, "win"))
 
 
+def run_event_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of fights and card picks that many runs of a character share."""
+    docs = rf.accepted_documents(tables.run_files(spark, tables_dir))
+    return event_patterns.frequent_patterns(event_patterns.event_timelines(docs))
+
+
 def trailing_activity_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who played and for how long in the 28 days up to each day, from stored daily summaries."""
     runs = _runs(spark, tables_dir, "run_id", "account_id", "run_time").withColumn("day", A.run_day())
