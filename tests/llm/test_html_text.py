@@ -1,5 +1,8 @@
 """Main text of hand-made pages."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm.html_text import main_text, page_text
@@ -54,3 +57,20 @@ def test_wrapper_with_a_marking_class():
         for tag in ("article", "main", "div"):
             page = f'<body><div class="{name}"><{tag}><h1>Head</h1><p>{LONG}</p></{tag}>{comments if tag != "div" else ""}</div></body>'
             assert main_text(page) == f"Head\n\n{LONG.strip()}"
+
+
+def test_parts_of_the_article_with_marking_words():
+    body = (f'<h1>Ships</h1><p>{LONG}</p><h2 id="related-work">Related work</h2><p class="notice">{LONG}</p>'
+            f'<section id="navigation"><h2>Navigation</h2><p>By the stars.</p></section>'
+            f'<div class="related">{LONG}</div><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p>')
+    aside = '<div class="related"><a href="/1">More on ships</a> <a href="/2">Boats</a></div><div class="comments"><p>Nice!</p></div>'
+    assert main_text(f"<body><article>{body}{aside}</article></body>") == "\n\n".join(
+        ["Ships", LONG.strip(), "Related work", LONG.strip(), "Navigation", "By the stars.", LONG.strip(), "So x=2."])
+
+
+@pytest.mark.parametrize("tag", ["<font>", "<div>", '<div class="ad">', "<b></i>", "<article>", "<div>x"])
+def test_time_grows_with_the_page(tag):
+    page = f"<body><article><p>{LONG}</p></article>" + tag * 100_000 + "end"
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 20  # minutes if each tag looked at all open ones
