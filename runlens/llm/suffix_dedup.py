@@ -28,6 +28,7 @@ BUCKET_ROWS = 50_000  # mean rows that a task sorts at once
 CROWDED = 5_000  # occurrences beyond which a bucket is split by whole passages
 PIECE = 1 << 24  # bytes of a text that are sampled at once
 
+KEY = ["doc_id", "digest"]
 RESULT_TYPE = "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string>"
 
 
@@ -69,7 +70,7 @@ def _sample_piece(codes: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
 
 def earliest_passages(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, before: np.ndarray, count: np.ndarray,
                       context: list[bytes]) -> pd.DataFrame:
-    """Runs of passages (``doc_id``, ``start``, ``count``) that no earlier row of the same bucket has.
+    """Runs of passages (``doc_id``, ``start``, ``count``; ``doc_id`` as in ``doc``) that no earlier row of the same bucket has.
 
     A row is a sampled position: the first of its ``count`` passages begins at
     ``start``, ``before`` bytes ahead of it, and ``context`` holds all their bytes.
@@ -182,47 +183,52 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, id_colum
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (removed runs)
     and ``kept_sha256`` of the bytes left, one row per input row.  Null texts count
     as empty.  Ids are whole numbers; rows without an id are neither compared nor
-    shortened, and rows that repeat an id must repeat the text, which then counts once.
+    shortened.  Rows that repeat an id and its text count once, and change alike; texts
+    that share an id are ordered by a hash of theirs.
     """
     ship_package(spark)
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn(
+        "digest", F.xxhash64("text"))
     known = texts.where("doc_id IS NOT NULL AND octet_length(text) >= " + str(PASSAGE))
-    sampled = known.select("doc_id", F.explode(_buckets(F.col("text"))).alias("bucket"))
+    sampled = known.select(*KEY, F.explode(_buckets(F.col("text"))).alias("bucket"))
     # Stored, so that Spark can split the join's partition of a very common bucket.
     sizes = store_table(spark, sampled.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"),
                         scratch_path(spark, "bucket-sizes"))
-    shared = store_table(spark, sampled.join(sizes, "bucket").groupBy("doc_id").agg(
+    shared = store_table(spark, sampled.join(sizes, "bucket").groupBy(*KEY).agg(
         F.collect_set("bucket").alias("buckets"),
         F.collect_set(F.when(F.col("size") > CROWDED, F.col("bucket"))).alias("crowded")),
         scratch_path(spark, "shared-buckets"))
     rows = shared.agg(F.sum(F.size("buckets"))).first()[0] or 0
-    samples = (known.join(shared, "doc_id")
-               .select("doc_id", "crowded", F.explode(_samples(F.col("text"), F.col("buckets"))).alias("sample"))
-               .select("doc_id", F.array_contains("crowded", F.col("sample.bucket")).alias("is_crowded"), "sample.*"))
+    samples = (known.join(shared, KEY)
+               .select(*KEY, "crowded", F.explode(_samples(F.col("text"), F.col("buckets"))).alias("sample"))
+               .select(*KEY, F.array_contains("crowded", F.col("sample.bucket")).alias("is_crowded"), "sample.*"))
 
     def sort_bucket(batch: pd.DataFrame) -> pd.DataFrame:
-        return earliest_passages(*(batch[c].to_numpy(np.int64) for c in ("bucket", "doc_id", "start", "before", "count")),
+        texts = batch[KEY].drop_duplicates().sort_values(KEY, ignore_index=True)
+        batch = batch.merge(texts.assign(text=texts.index), on=KEY)
+        runs = earliest_passages(*(batch[c].to_numpy(np.int64) for c in ("bucket", "text", "start", "before", "count")),
                                  batch["context"].tolist())
+        return texts.iloc[runs["doc_id"]].reset_index(drop=True).join(runs[["start", "count"]])
 
     sorted_runs = (samples.where("NOT is_crowded")
                    .groupBy(F.pmod("bucket", F.lit(rows // BUCKET_ROWS + 1)).alias("block"))
-                   .applyInPandas(sort_bucket, "doc_id long, start long, count long"))
+                   .applyInPandas(sort_bucket, "doc_id long, digest long, start long, count long"))
     earliest = store_table(spark, sorted_runs.unionByName(_earliest_in_crowds(samples.where("is_crowded")))
-                           .groupBy("doc_id").agg(F.collect_set(F.struct("start", "count")).alias("earliest")),
+                           .groupBy(*KEY).agg(F.collect_set(F.struct("start", "count")).alias("earliest")),
                            scratch_path(spark, "earliest-passages"))
-    return (texts.join(shared.select("doc_id", "buckets"), "doc_id", "left").join(earliest, "doc_id", "left")
+    return (texts.join(shared.select(*KEY, "buckets"), KEY, "left").join(earliest, KEY, "left")
             .select("doc_id", _without_repeats(F.col("text"), F.col("buckets"), F.col("earliest")).alias("result"))
             .select("doc_id", "result.*"))
 
 
 def _earliest_in_crowds(samples: DataFrame) -> DataFrame:
     """The same as sorting a bucket, for buckets too large for one task: grouped by whole passages."""
-    place = F.struct("doc_id", "start")
+    place = F.struct(*KEY, "start")
     once = samples.groupBy("count", "context").agg(F.min(place).alias("place"))
     passages = once.select("place", F.posexplode(F.expr(
         f"transform(sequence(0, count - 1), i -> substring(context, i + 1, {PASSAGE}))")).alias("skip", "passage"))
     return (passages.groupBy("passage")
-            .agg(F.min(F.struct("place.doc_id", (F.col("place.start") + F.col("skip")).alias("start"))).alias("place"))
+            .agg(F.min(F.struct("place.doc_id", "place.digest", (F.col("place.start") + F.col("skip")).alias("start"))).alias("place"))
             .select("place.*", F.lit(1).cast("long").alias("count")))
 
 

@@ -65,3 +65,13 @@ def test_long_texts_are_sampled_in_pieces(monkeypatch):
     pieces = suffix_dedup.sample_text(data)
     assert covered == {s: (b, a) for b, a, f, l in zip(*(x.tolist() for x in pieces)) for s in range(f, l + 1)}
     assert sorted(covered) == list(range(len(data) - 99))
+
+
+def test_texts_that_share_an_id(spark):
+    """Made-up rows: two texts with one id, each with a copy, and a later document that quotes both."""
+    rng = random.Random(4)
+    first, second = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(2))
+    rows = [(1, first), (1, second), (1, first), (2, first + second), (3, second[:150] + first[150:])]
+    found = sorted(tuple(r)[:3] for r in remove_repeated_passages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(1, 300, 0), (1, 300, 0), (1, 300, 0), (2, 600, 600), (3, 300, 300)]
