@@ -25,6 +25,7 @@ MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 500  # of either label, at most
 TRAINING_LINES = 200  # of one training document
+SEQUENCE_LINES = 60  # of one training sequence; longer documents give several
 TRAINING_STEPS = 150
 
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -100,21 +101,35 @@ class LineField:
         return np.array(path[::-1][:len(scores)], bool)
 
 
-def fit_line_field(lines: list[np.ndarray], labels: list[int]) -> LineField:
-    """Maximum likelihood by gradient steps; a document's label holds for all its lines."""
+def labelled_sequences(lines: list[np.ndarray], labels: list[int]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Lines and their labels to train on: each document alone, and good ones between bad ones.
+
+    Only whole documents are labelled, but pages often have boilerplate around their
+    content.  The joined documents show what such changes look like.
+    """
+    good, bad = ([x for x, label in zip(lines, labels) if label == value] for value in (1, 0))
+    parts = [[(x[at:at + SEQUENCE_LINES], label)] for x, label in zip(lines, labels) for at in range(0, len(x), SEQUENCE_LINES)]
+    for number in range(max(len(good), len(bad))):
+        joined = bad[number % len(bad)], good[number % len(good)], bad[(number + 1) % len(bad)]
+        parts.append([(x[:SEQUENCE_LINES // 3], label) for x, label in zip(joined, (0, 1, 0))])
+    return ([np.concatenate([x for x, _ in part]) for part in parts],
+            [np.concatenate([np.full(len(x), label) for x, label in part]) for part in parts])
+
+
+def fit_line_field(lines: list[np.ndarray], labels: list[np.ndarray]) -> LineField:
+    """Maximum likelihood by gradient steps, from sequences of lines with a label for each line."""
     depth = max(len(x) for x in lines)
     features = np.zeros((len(lines), depth, lines[0].shape[1]))
     present = np.zeros((len(lines), depth), bool)
-    for row, x in enumerate(lines):
+    truth = np.zeros((len(lines), depth), np.int64)
+    for row, (x, label) in enumerate(zip(lines, labels)):
         features[row, :len(x)] = x
         present[row, :len(x)] = True
-    truth = np.array(labels)
+        truth[row, :len(x)] = label
     weights = np.zeros(features.shape[2] + 4)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     steps = present[:, 1:]
-    expected_moves = np.zeros((2, 2))
-    for state in (0, 1):
-        expected_moves[state, state] = steps[truth == state].sum()
+    expected_moves = np.bincount((2 * truth[:, :-1] + truth[:, 1:])[steps], minlength=4).reshape(2, 2)
     for step in range(1, TRAINING_STEPS + 1):
         move = weights[-4:].reshape(2, 2)
         score = np.stack([np.zeros(present.shape), features @ weights[:-4]], axis=2)
@@ -128,7 +143,7 @@ def fit_line_field(lines: list[np.ndarray], labels: list[int]) -> LineField:
             backward[:, j] = np.where(present[:, j + 1, None], behind, backward[:, j + 1])
         total = np.logaddexp.reduce(forward[:, -1], axis=1)
         content = np.exp(forward[:, :, 1] + backward[:, :, 1] - total[:, None])
-        gap = np.where(present, truth[:, None] - content, 0.0)
+        gap = np.where(present, truth - content, 0.0)
         moves = np.exp(forward[:, :-1, :, None] + move + (score[:, 1:] + backward[:, 1:])[:, :, None, :]
                        - total[:, None, None, None])
         gradient = np.concatenate([np.einsum("dl,dlf->f", gap, features),
@@ -156,7 +171,7 @@ def train_line_field(spark: SparkSession, documents: DataFrame, labels: DataFram
                     lines.append(features)
                     marks.append(label)
         if len(set(marks)) == 2:
-            field = fit_line_field(lines, marks)
+            field = fit_line_field(*labelled_sequences(lines, marks))
             yield pd.DataFrame({"emission": [field.emission], "transition": [field.transition.ravel()]})
 
     sample = labelled_sample(documents, labels, "quality", TRAINING_DOCUMENTS)

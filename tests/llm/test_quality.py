@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from runlens.llm.quality import LineField, drop_low_quality, judge_quality, train_line_field
+from runlens.llm.quality import LineField, drop_low_quality, judge_quality, line_features, train_line_field
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -65,6 +65,18 @@ def test_held_out_documents(spark, sf001):
     assert not bad or sum(bad) / len(bad) < 0.2
 
 
+def test_lines_of_one_page_are_told_apart(spark, sf001):
+    """A made-up page: an article between a menu and a footer."""
+    menu = ["Home | News | Sport", "Login | Register", "Follow us: # @ &"]
+    article = ["The harvest was late this year, and the price of grain rose again in the markets of the north.",
+               "Farmers said that rain in June had kept them from the fields for nearly three weeks.",
+               "Most of them expect a better crop next year, if the weather holds until the end of May."]
+    footer = ["(c) 2026 | Imprint | Privacy | Terms", ">> Top <<"]
+    field = train_line_field(spark, spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet"))
+    features = line_features("\n".join([*menu, *article, *footer]).encode())[0]
+    assert field.content(features).tolist() == [False] * 3 + [True] * 3 + [False] * 2
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
