@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -76,7 +76,7 @@ def _named_licences() -> list[tuple[str, str]]:
     named = [("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0"), ("CC0-1.0", "the Creative Commons Zero v1.0 Universal License"),
              ("CC0-1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication")]
     for short, name, versions in (*((s, f"GNU {n}", v) for s, n, v in _GNU_NAMES), *_OTHER_NAMES):
-        named += [(short, f"the {name}"), (short, f"the {short}")]
+        named += [(short, f"the {name}"), (short, f"the {short}"), (short, short)]
         for version in versions:
             label = f"{short}-{version if '.' in version else version + '.0'}"
             for number in {version, version.removesuffix(".0"), label.rsplit("-", 1)[1]}:
@@ -94,6 +94,29 @@ def _named_licences() -> list[tuple[str, str]]:
     return named
 
 
+#: Names of licences alone.  Others, such as MIT, Apache or Artistic, also name institutions, peoples or ordinary things.
+CLEAR_NAMES = frozenset("gnu gpl lgpl agpl gfdl cddl eupl unlicense zlib cc cc0 creative clause".split())
+
+
+def _is_clear(words: Collection[str]) -> bool:
+    """Whether a short notice's words speak of a licence by themselves."""
+    return not CLEAR_NAMES.isdisjoint(words) or any("." in word for word in words)
+
+
+def _grants(verb: str, name: str) -> bool:
+    """Whether "<verb> under <name>" speaks of a licence, and not of MIT's or the Apache's doings."""
+    words = _words(f"{verb} {name}")
+    return _is_clear(words) or "license" in words or verb == "licensed" or bool(verb) and words[1] != "the"
+
+
+_WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_NUMBER = re.compile(r".*\d$")
+
+
+def _words(text: str) -> list[str]:
+    return [word.replace("licence", "license") for word in _WORD.findall(text.lower())]
+
+
 TEMPLATES = (
     *NOTICES,
     *((f"{short}-{version if '.' in version else version + '.0'}",
@@ -101,7 +124,7 @@ TEMPLATES = (
       for short, name, versions in _GNU_NAMES[:-1] for version in versions
       for kind, mark, comma in (("program", ":", ","), ("library", ";", ";"))),
     *((label, f"{verb} under {name}") for label, name in _named_licences()
-      for verb in ("", "licensed", "released", "distributed")),
+      for verb in ("", "licensed", "released", "distributed") if _grants(verb, name)),
     *((label, f"SPDX-License-Identifier: {label}") for label, _ in _named_licences()),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in _CC_NAMES),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -126,13 +149,7 @@ TELLING = frozenset("apache mit isc bsd gnu gpl lgpl agpl gfdl affero lesser lib
                     "epl eupl european boost bsl cddl artistic sil ofl unlicense zlib cc cc0 zero creative attribution by nc nd "
                     "sa noncommercial noderivatives noderivs sharealike clause simplified new".split())
 FULL_TEXT_WORDS = 150  # longer templates are told apart by their similarity alone
-
-_WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_NUMBER = re.compile(r".*\d$")
-
-
-def _words(text: str) -> list[str]:
-    return [word.replace("licence", "license") for word in _WORD.findall(text.lower())]
+NAMING_WORDS = 8  # shorter templates hold little more than a licence's name
 
 
 @dataclass
@@ -154,6 +171,9 @@ class LicenceTemplates:
             grams = Counter(zip(words, words[1:]))
             short = len(words) <= FULL_TEXT_WORDS
             needed = frozenset(w for w in words if short and (w in TELLING or w == "under" or _NUMBER.match(w)))
+            if len(words) < NAMING_WORDS and not _is_clear(words):
+                # "under the MIT professor" has most of "under the MIT License", but not what makes it a notice.
+                needed |= {"license", "licensed"}.intersection(words) or set(words)
             if grams:
                 self.templates.append(Template(name, frozenset(words), grams, grams.total(), needed))
         spread = Counter(gram for t in self.templates for gram in t.grams)

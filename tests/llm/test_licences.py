@@ -70,3 +70,16 @@ def test_near_relatives():
     } | {text: name for name, text in FULL_TEXTS}
     for text, name in texts.items():
         assert [n["licence"] for n in scanner.scan(f"{FILLER}{text}\n{FILLER}")] == [name], text[:100]
+
+
+def test_sentences_about_other_things():
+    scanner = LicenceTemplates(TEMPLATES, MIN_SIMILARITY)
+    for text in ("It was staged under the artistic direction of Peter Brook.", "She studied under the MIT professor for years.",
+                 "They fought under the Apache chief.", "The album was released under the Apache label.", "Under the Apache 2 men stood.",
+                 "Clubs play under the EPL rules.", "Runs under BSD and Linux.", "He got a fishing license under the new law.",
+                 "The book was distributed under the MIT Press imprint.", "They met under the Eclipse of 1999."):
+        assert scanner.scan(text) == [], text
+    for text, name in (("Licensed under MIT.", "MIT"), ("Released under MIT", "MIT"), ("under the MIT licence", "MIT"), ("It is under the GPL.", "GPL"),
+                       ("available under the Apache License", "Apache"), ("Licensed under the Artistic License 2.0", "Artistic-2.0"),
+                       ("Licensed under Apache 2.0", "Apache-2.0"), ("under BSD-3-Clause License", "BSD-3-Clause")):
+        assert [n["licence"] for n in scanner.scan(f"{FILLER}{text}\n{FILLER}")] == [name], text
