@@ -25,6 +25,7 @@ FEATURES = 4000  # words and word beginnings that get a weight
 PREFIXES = (5, 6, 7, 8)  # lengths of word beginnings, for words with many endings
 TRAINING_STEPS = 300
 THRESHOLD = 0.5
+MISS_COST = 10  # clean documents flagged that weigh as much as one toxic document missed
 SCORE_TYPE = "struct<score: double, sentences: array<struct<sentence: string, score: double>>>"
 
 _TOKEN = re.compile(r"\w+|[.!?\n]")
@@ -109,7 +110,8 @@ def fit_sentence_model(documents: Iterable[tuple[str | None, int]], share: float
         document_of.append(np.full(last, number))
         count += last
     sentence_of, feature_of, document_of = map(np.concatenate, (sentence_of, feature_of, document_of))
-    prior = np.where(truth == 1, share / max(1, truth.sum()), (1 - share) / max(1, (1 - truth).sum()))
+    toxic_share = MISS_COST * share / (MISS_COST * share + 1 - share)
+    prior = np.where(truth == 1, toxic_share / max(1, truth.sum()), (1 - toxic_share) / max(1, (1 - truth).sum()))
     marked = np.zeros(count, bool)
     marked[sentence_of] = True
     weights, bias = np.zeros(len(chosen)), -5.0
