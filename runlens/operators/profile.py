@@ -254,20 +254,25 @@ def path_type_conflicts(signatures: DataFrame) -> DataFrame:
 
 
 def document_shapes(docs: DataFrame, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
-    """Each distinct set of (key_path, type, level), shown by the first document that has it.
+    """Each distinct set of (key_path, type, level): the first document that has it, and how many do.
 
-    Output, a row per node kind of each shape: path (of the document shown),
-    documents (how many have the shape), key_path, type, level and the smallest
-    example in that document.  Objects without keys have no row.  Shapes are
-    grouped by digest, so the shuffle carries one short row per document.
+    Objects without keys have no shape.  Shapes are grouped by digest, so the
+    shuffle carries one short row per document.
     """
     shape = F.sha2(F.array_join(F.array_sort(F.array_distinct("signatures")), "\n"), 256)
-    shown = (node_signatures(docs, max_level).where(F.size("signatures") > 0)
-             .groupBy(shape.alias("shape"))
-             .agg(F.min("path").alias("path"), F.count(F.lit(1)).alias("documents"))
-             .select("path", "documents"))
-    nodes = walk(docs.join(shown, "path"), max_level, keep=("path", "documents"))
-    return (nodes.groupBy("path", "documents", "key_path", "type", "level")
+    return (node_signatures(docs, max_level).where(F.size("signatures") > 0)
+            .groupBy(shape.alias("shape"))
+            .agg(F.min("path").alias("path"), F.count(F.lit(1)).alias("documents"))
+            .select("path", "documents"))
+
+
+def shape_nodes(shown: DataFrame, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
+    """A row per node kind of each document shown, with the smallest example in that document.
+
+    ``shown`` has documents with the ``documents`` column of :func:`document_shapes`.
+    """
+    return (walk(shown, max_level, keep=("path", "documents"))
+            .groupBy("path", "documents", "key_path", "type", "level")
             .agg(F.min("example").alias("example_value")))
 
 

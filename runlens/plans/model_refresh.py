@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.plans.model import FAILED_FILES, MODEL_TABLES
 from runlens.session import drop_scratch, scratch_path, store_table
@@ -91,9 +92,14 @@ def refresh_model(spark: SparkSession, files: DataFrame, root: str, parts: int =
                                        "rows_added bigint, rows_removed bigint")
 
 
+def model_schema(spark: SparkSession, name: str) -> StructType:
+    """The columns of a table of the model."""
+    if name == FAILED_FILES:
+        return StructType.fromDDL("path string, file string, reason string")
+    nothing = spark.createDataFrame([], "path string, account_id bigint, profile string, file string, doc variant")
+    return MODEL_TABLES[name][0](nothing).schema
+
+
 def model_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the refreshed model, as of the last refresh."""
-    build = MODEL_TABLES[name][0] if name in MODEL_TABLES else None
-    nothing = spark.createDataFrame([], "path string, account_id bigint, profile string, file string, doc variant")
-    schema = build(nothing).schema if build else "path string, file string, reason string"
-    return BucketStore(spark, root).read(name, schema).drop("bucket")
+    return BucketStore(spark, root).read(name, model_schema(spark, name)).drop("bucket")

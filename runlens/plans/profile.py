@@ -85,8 +85,10 @@ def structure_examples(spark: SparkSession, tables_dir: str, n_docs: int | None
 
 
 def document_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct document structure, each shown by one file."""
-    return P.document_shapes(profiled(spark, tables_dir))
+    """Every distinct document structure, each shown by one file; only those files are parsed again."""
+    files = tables.run_files(spark, tables_dir)
+    shapes = P.document_shapes(rf.profiled_documents(files))
+    return P.shape_nodes(rf.profiled_documents(files.join(shapes, "path"), extra=("documents",)))
 
 
 def path_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
