@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from runlens.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
@@ -78,3 +79,10 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(spark, docs).collect() == []
     assert drop_near_duplicates(spark, docs).collect() == []
+
+
+def test_index_is_not_broadcast(spark, capsys):
+    # Few fingerprints look small, but their index has dozens of rows for each of them.
+    fingerprint_links(spark.range(1000).select(F.col("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
