@@ -28,7 +28,7 @@ def test_documents_in_one_batch(spark):
     assert shapes["0"] == shapes["2"] and shapes["1"] is None
 
 
-@pytest.mark.parametrize("report", [profile.document_shapes])
+@pytest.mark.parametrize("report", [profile.document_shapes, profile.structure_examples])
 def test_nodes_are_not_unfolded_by_expressions(spark, sf0001, report):
     # Such expressions are interpreted for every node, and repeated by each filter pushed below them.
     plan = report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
