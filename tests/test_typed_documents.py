@@ -81,3 +81,16 @@ def test_values_and_misfits(spark):
     assert rows["0"].b == [1, None, None] and rows["0"].c.k is True and rows["1"].c.k is None and rows["2"].c is None
     found = {(r.path, r.key_path, r.value) for r in typed.misfit_values(docs, schema).collect()}
     assert found == {("0", "b[]", '"2"'), ("1", "c.k", "1"), ("2", "a", '"no"'), ("2", "c", '[{"k":5}]')}
+
+
+def test_documents_without_misfits_are_cast_as_a_whole(spark):
+    # Made-up texts; 2.0 is a double although it has no fraction.
+    texts = ['{"a": 1, "b": [{"c": 2.0}, {"c": 3}], "e": {}}', '{"a": null, "b": []}']
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, raw string").withColumn(
+        "doc", F.parse_json("raw"))
+    schema = typed.DocumentSchema(typed.count_nodes(docs))
+    table = docs.select("path", schema.typed(docs["doc"]).alias("t"))
+    assert "lambdafunction" not in table._jdf.queryExecution().executedPlan().toString()
+    assert table.schema["t"].dataType.simpleString() == "struct<a:bigint,b:array<struct<c:double>>,e:struct<nothing:string>>"
+    rows = {r.path: r.t.asDict(recursive=True) for r in table.collect()}
+    assert rows == {"0": {"a": 1, "b": [{"c": 2.0}, {"c": 3.0}], "e": {"nothing": None}}, "1": {"a": None, "b": [], "e": None}}
