@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from runlens.operators import model as M
+from runlens.plans import model_refresh
 from runlens.plans.model import FAILED_FILES, MODEL_TABLES
 from runlens.plans.model_refresh import model_table, refresh_model
 from runlens.sources import run_files as rf
@@ -40,3 +41,22 @@ def test_refresh_equals_a_full_build(spark, sf0001, tmp_path):
 
 def test_model_table_has_the_columns_of_a_build(spark, tmp_path):
     assert model_table(spark, str(tmp_path), "runs").columns == list(M.RUNS_COLUMNS)
+
+
+def test_documents_are_taken_apart_once(spark, tmp_path, monkeypatch):
+    seen = str(tmp_path / "seen")
+
+    @F.udf("string")
+    def noted(path):
+        with open(seen, "a") as log:
+            log.write(f"{path}\n")
+        return path
+
+    monkeypatch.setattr(model_refresh, "MODEL_TABLES", {"runs": (lambda docs: docs.select("path", noted("path").alias("name")), ("path",))})
+    # Made-up files without content that matters.
+    files = spark.createDataFrame([(f"saves/1/p/history/{i}.run", 1, "p", f"{i}.run", b"{}") for i in range(1, 9)],
+                                  "path string, account_id bigint, profile string, file string, content binary")
+    rows = [refresh_model(spark, state, str(tmp_path / "model")).first() for state in (files.where("path < 'saves/1/p/history/7'"), files)]
+    assert [tuple(r) for r in rows] == [("runs", 0, 6, 6, 0), ("runs", 6, 8, 2, 0)]
+    with open(seen) as log:
+        assert sorted(log.read().split()) == sorted(r.path for r in files.collect())
