@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from runlens.operators.difference import count_differences, grouped_rows, row_differences
+from runlens.operators.difference import (count_differences, count_missing_groups, differing_groups, grouped_rows,
+                                          row_differences)
 from runlens.plans.model_difference import KEYS, model_difference
 from runlens.plans.model_refresh import model_table, refresh_model
 
@@ -36,7 +37,7 @@ def test_odd_rows(spark):
                         (7001, None, None, None, 2), (7001, None, None, None, 2)]
     sides = [spark.createDataFrame(rows, SCHEMA) for rows in (before, after)]
     counts = [Counter((r[0], r[1], None if r[2] is None else tuple(r[2]), *r[3:]) for r in rows) for rows in (before, after)]
-    for groups in (1, 50):
+    for groups in (1, 50, None):
         found = row_differences(*(grouped_rows(s, F.col("part"), ("id",), groups) for s in sides))
         got = {r[0]: tuple(r)[1:] for r in count_differences(found).collect()}
         assert got == _plain_counts(*counts, lambda r: r[4], lambda r: r[0]) == {0: (0, 2, 0), 1: (0, 0, 1), 2: (2, 0, 1)}
@@ -44,6 +45,19 @@ def test_odd_rows(spark):
     assert row_differences(empty, empty).collect() == []
 
 
+def test_only_files_that_changed_are_compared(spark):
+    schema = "path string, n int, old string, new string"
+    before = [(f"file {i}", n, "a", None) for i in range(600) for n in range(3)]
+    moved = ("file 5", 1, None, "a")
+    after = [moved if row[:2] == moved[:2] else row for row in before if row[0] != "file 7"] + [("file 600", 0, "a", None)]
+    sides = [grouped_rows(spark.createDataFrame(rows, schema), F.lit(0), ("path", "n")) for rows in (before, after)]
+    groups = differing_groups(*sides)
+    assert sorted((r.rows_before or 0, r.rows_after or 0) for r in groups.collect()) == [(0, 1), (3, 0), (3, 3)]
+    assert [tuple(r) for r in count_missing_groups(groups).collect()] == [(0, 1, 3, 0)]
+    shared = groups.where("rows_before IS NOT NULL AND rows_after IS NOT NULL")
+    assert [tuple(r) for r in count_differences(row_differences(*sides, shared)).collect()] == [(0, 0, 0, 1)]
+
+
 def test_versions_of_the_model(spark, sf0001, tmp_path):
     files = spark.read.parquet(f"{sf0001}/run_files.parquet")
     lost = F.replace(F.col("content").cast("string"), F.lit('"win":'), F.lit('"won":')).cast("binary")
