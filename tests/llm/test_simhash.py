@@ -86,3 +86,11 @@ def test_index_is_not_broadcast(spark, capsys):
     fingerprint_links(spark.range(1000).select(F.col("id").alias("fp"))).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_texts_are_not_broadcast(spark, capsys):
+    # Tables with a row for each text stay out of the driver, however small they look.
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "d e f")], "doc_id long, text string")
+    near_duplicate_groups(spark, docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
